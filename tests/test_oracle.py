@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duck
-from tillbook.plans import analytics, inventory, orders, register
+from tillbook.plans import analytics, inventory, masterdata, orders, quality, register
 
-MODULES = [analytics, inventory, register, orders]
+MODULES = [analytics, inventory, register, orders, quality, masterdata]
 
 CASES = [
     (mod, name[: -len("_SQL")].lower())

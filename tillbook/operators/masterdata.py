@@ -334,7 +334,7 @@ def list_on_menu(menu: DataFrame, links: DataFrame, recipes: DataFrame, stock: D
     """
     req = (_latest(requests, "inventory_id")
            .join(stock.select("inventory_id"), "inventory_id", "left_semi")
-           .select("inventory_id", F.col("price").cast("decimal(10,2)").alias("new_price")))
+           .select("inventory_id", "seq", F.col("price").cast("decimal(10,2)").alias("new_price")))
     linked = (links.select("inventory_id", "item_id")
               .join(menu.select("item_id"), "item_id", "left_semi")
               .groupBy("inventory_id").agg(F.min("item_id").alias("linked_item")))
@@ -344,7 +344,9 @@ def list_on_menu(menu: DataFrame, links: DataFrame, recipes: DataFrame, stock: D
          .withColumn("created", F.col("linked_item").isNull())
          .withColumn("item_id", F.coalesce("linked_item",
                                            uuid_from(F.lit("listed"), F.col("inventory_id")))))
-    reprice = r.where(~F.col("created")).select("item_id", "new_price", F.lit(True).alias("_hit"))
+    # several requested units may link to one item: the latest request sets its price
+    reprice = (top1(r.where(~F.col("created")), ["item_id"], [F.col("seq").desc()])
+               .select("item_id", "new_price", F.lit(True).alias("_hit")))
     hit = F.col("_hit").isNotNull()
     repriced = (menu.join(reprice, "item_id", "left")
                 .select(*[F.when(hit, F.col("new_price")).otherwise(F.col("price")).alias("price")

@@ -31,7 +31,7 @@ FROM {_LINES_ONCE} WHERE item_id IS NOT NULL GROUP BY 1, 2
 
 
 def consolidate_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.consolidate_baskets(_tables(spark, data_dir).ticket_lines).drop("first_id")
+    return orders.consolidate_baskets(_tables(spark, data_dir).ticket_lines).drop("first_id", "first_line_no")
 
 
 PRICE_ORDERS_SQL = f"""

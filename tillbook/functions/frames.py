@@ -25,9 +25,15 @@ def lines_once(lines: DataFrame) -> DataFrame:
     order_id and dropping repeats of (order_id, id) inside that partitioning
     removes the copies with one exchange, and leaves the lines clustered by
     order_id, so a later join to tickets or aggregation by ticket needs no
-    second shuffle of the largest table.
+    second shuffle of the largest table.  The item id is grouped on rather
+    than picked with ``first`` (copies agree on it), which keeps the
+    aggregation hash-based instead of sort-based.
     """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "id"])
+    keys = ["order_id", "id", "item_id"]
+    firsts = {c: F.first(c).alias(c) for c in lines.columns if c not in keys}
+    merged = lines.repartition("order_id").groupBy(*keys).agg(*firsts.values()) \
+        if firsts else lines.repartition("order_id").groupBy(*keys).count().drop("count")
+    return merged.select(*lines.columns)
 
 
 def events_once(log: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def once(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -13,9 +14,33 @@ def once(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def tickets_once(tickets: DataFrame) -> DataFrame:
-    """Ticket headers with repeated deliveries dropped (hash-partitioned by order_id)."""
-    return tickets.dropDuplicates(["order_id"])
+def _group_once(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop copies by grouping on the keys and every string column.
+
+    Copies agree on every column, so grouping on the string columns too
+    gives the same rows while keeping the aggregation hash-based (``first``
+    over strings would force a sort-based one).  Callers select the columns
+    they need first, so nothing extra is scanned.
+    """
+    strings = [f.name for f in df.schema.fields
+               if f.name not in keys and isinstance(f.dataType, StringType)]
+    group = [*keys, *strings]
+    rest = [F.first(c).alias(c) for c in df.columns if c not in group]
+    grouped = df.groupBy(*group)
+    out = grouped.agg(*rest) if rest else grouped.count().drop("count")
+    return out.select(*df.columns)
+
+
+def tickets_once(tickets: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Ticket headers with repeated deliveries dropped (hash-partitioned by order_id).
+
+    With ``cols``, only order_id and those columns are kept, and text columns
+    among them are grouped on rather than picked.
+    """
+    if cols is None:
+        return tickets.dropDuplicates(["order_id"])
+    picked = tickets.select("order_id", *[c for c in cols if c != "order_id"])
+    return _group_once(picked.repartition("order_id"), ["order_id"])
 
 
 def lines_once(lines: DataFrame) -> DataFrame:
@@ -42,8 +67,8 @@ def events_once(log: DataFrame) -> DataFrame:
 
 
 def edits_once(edits: DataFrame) -> DataFrame:
-    """Cart edits with repeated deliveries dropped."""
-    return edits.dropDuplicates(["cart_id", "seq"])
+    """Cart edits with repeated deliveries dropped (hash-partitioned by cart_id)."""
+    return _group_once(edits.repartition("cart_id"), ["cart_id", "seq"])
 
 
 def top1(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

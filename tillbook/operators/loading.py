@@ -95,28 +95,28 @@ def ingest(tables: Mapping[str, DataFrame], target: str,
                     (F.col("d") - F.col("q")).cast("bigint").alias("rows_written")))
 
 
-def dataset_summary(spark: SparkSession, tickets: DataFrame, lines: DataFrame, patrons: DataFrame,
+def dataset_summary(tickets: DataFrame, lines: DataFrame, patrons: DataFrame,
                     staff: DataFrame, menu: DataFrame) -> DataFrame:
     """One-row profile: date range, weeks spanned, entity counts and total sales.
 
-    Each figure is a one-row aggregate over one table, combined as scalar
-    subqueries into a single row.
+    The ticket figures come from one pass over the de-duplicated tickets; the
+    other tables' counts join that row as scalar subqueries.
     """
-    span = tickets.agg(F.min(utc_date("order_ts")).alias("first_date"),
-                       F.max(utc_date("order_ts")).alias("last_date"))
-    first = span.select("first_date").scalar()
-    last = span.select("last_date").scalar()
-    weeks = (F.datediff(week_start(last), week_start(first)) / 7 + 1).cast("bigint")
+    t = tickets_once(tickets).agg(
+        F.min(utc_date("order_ts")).alias("first_date"),
+        F.max(utc_date("order_ts")).alias("last_date"),
+        F.count("*").cast("bigint").alias("orders"),
+        F.sum("total_price").cast("decimal(22,2)").alias("total_sales"))
+    weeks = (F.datediff(week_start("last_date"), week_start("first_date")) / 7 + 1).cast("bigint")
 
     def distinct(df: DataFrame, c: str):
         return df.agg(F.count_distinct(c)).scalar().cast("bigint")
 
-    total = tickets_once(tickets).agg(F.sum("total_price").cast("decimal(22,2)")).scalar()
-    return spark.range(1).select(
-        first.alias("first_date"), last.alias("last_date"), weeks.alias("weeks"),
+    return t.select(
+        "first_date", "last_date", weeks.alias("weeks"),
         distinct(patrons, "customer_id").alias("customers"),
         distinct(staff, "employee_id").alias("employees"),
         distinct(menu, "item_id").alias("items"),
-        distinct(tickets, "order_id").alias("orders"),
+        "orders",
         distinct(lines, "id").alias("lines"),
-        total.alias("total_sales"))
+        "total_sales")

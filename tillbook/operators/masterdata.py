@@ -247,7 +247,7 @@ def resolve_ingredients(info: DataFrame, names: DataFrame) -> DataFrame:
     A name matches a unit when lower(display_name) = lower(name) exactly, the
     smallest inventory id winning among several.  Unmatched names are grouped
     by lower(name); each group gets one new unit id, named by the spelling
-    with the lowest seq.  Returns name, seq, inventory_id, created,
+    with the lowest seq (then the smallest spelling).  Returns name, seq, inventory_id, created,
     display_name (the new unit's name for created rows).
     """
     known = (info.where(F.col("display_name").isNotNull())
@@ -255,7 +255,7 @@ def resolve_ingredients(info: DataFrame, names: DataFrame) -> DataFrame:
              .agg(F.min("inventory_id").alias("_match")))
     n = names.withColumn("_lc", F.lower("name")).join(known, "_lc", "left")
     fresh = (n.where(F.col("_match").isNull()).groupBy("_lc")
-             .agg(F.min_by("name", "seq").alias("_first")))
+             .agg(F.min_by("name", F.struct("seq", "name")).alias("_first")))
     return (n.join(fresh, "_lc", "left")
             .select("name", "seq",
                     F.coalesce("_match", uuid_from(F.lit("ingredient"), F.col("_lc")))

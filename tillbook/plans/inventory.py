@@ -99,8 +99,12 @@ FROM u ORDER BY used_total DESC, item_name
 """
 
 
-def inventory_usage_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inventory.inventory_usage_chart(_usage_by_name(spark, data_dir))
+def inventory_usage_chart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The usage chart.  The per-name totals (one row per display name) are
+    written once, so the largest total and the rows come from one computation."""
+    out = out_dir or new_run_dir(spark, "inventory_usage_chart")
+    by_name = write_table(_usage_by_name(spark, data_dir), f"{out}/usage_by_name")
+    return inventory.inventory_usage_chart(by_name)
 
 
 RESTOCK_REPORT_SQL = """

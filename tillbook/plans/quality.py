@@ -110,7 +110,7 @@ FROM tickets
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return loading.dataset_summary(spark, t.tickets, t.ticket_lines, t.patrons, t.staff, t.menu)
+    return loading.dataset_summary(t.tickets, t.ticket_lines, t.patrons, t.staff, t.menu)
 
 
 def ingest_pos_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

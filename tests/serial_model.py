@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 
-def serial_admission(tickets, lines, links, recipes, stock):
+def serial_admission(tickets, lines, links, recipes, stock, use_recipe=False):
     """tickets: dicts with order_id, order_ts, total_price (repeats allowed);
     lines: dicts with id, order_id, item_id, quantity; links: (item_id, inventory_id);
     recipes: (menu_item_id, inventory_id, quantity_used); stock: {inventory_id: qty}."""
@@ -33,11 +33,16 @@ def serial_admission(tickets, lines, links, recipes, stock):
         for line in by_order[o["order_id"]]:
             if line["item_id"] is None:
                 continue
-            units = link_map.get(line["item_id"], [])
-            if not units:
+            if use_recipe:
+                item = line["item_id"]
+                bom = rec.get(item) or [(inv, 1) for inv in link_map.get(item, [])]
+                needs = [(inv, max(1, line["quantity"] * max(1, per))) for inv, per in bom]
+            else:
+                needs = [(inv, line["quantity"]) for inv in link_map.get(line["item_id"], [])]
+            if not needs:
                 ok = False
-            for inv in units:
-                if inv not in current or current[inv] < line["quantity"]:
+            for inv, need in needs:
+                if inv not in current or current[inv] < need:
                     ok = False
         result[o["order_id"]] = ok
         if not ok:

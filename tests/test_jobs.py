@@ -106,3 +106,27 @@ def test_rekey_keeps_audits_consistent(spark, sf001):
     before = quality.orphan_rows(t.all()).groupBy("rule").count().collect()
     after = quality.orphan_rows(tables).groupBy("rule").count().collect()
     assert sorted(before) == sorted(after)
+
+
+STOCK_CHECK_BY_RECIPE_SQL = """
+WITH t AS (SELECT DISTINCT order_id FROM tickets),
+l AS (SELECT DISTINCT ON (id) * FROM ticket_lines WHERE order_id IN (SELECT order_id FROM t)),
+bom AS (SELECT menu_item_id AS item_id, inventory_id, quantity_used AS per_sale FROM recipes
+        UNION ALL SELECT item_id, inventory_id, 1 FROM menu_links
+        WHERE item_id NOT IN (SELECT menu_item_id FROM recipes)),
+chk AS (SELECT l.order_id,
+               l.item_id IS NULL
+               OR COALESCE(s.quantity >= greatest(1, l.quantity * greatest(1, b.per_sale)), FALSE) AS ok
+        FROM l LEFT JOIN bom b ON b.item_id = l.item_id
+        LEFT JOIN stock_units s ON s.inventory_id = b.inventory_id)
+SELECT order_id, bool_and(ok) AS available FROM chk GROUP BY order_id
+"""
+
+
+def test_stock_check_by_recipe_demand(spark, sf001):
+    from tests.oracle import assert_same, duck
+    from tillbook.operators.inventory import stock_check
+    t = Tables(spark, sf001)
+    got = stock_check(t.tickets, t.ticket_lines, t.menu_links, t.stock_units, t.recipes,
+                      use_recipe=True)
+    assert_same(got, duck(sf001), STOCK_CHECK_BY_RECIPE_SQL)

@@ -194,19 +194,28 @@ def restock_after_sales(stock: DataFrame, info: DataFrame, usage: DataFrame) ->
 
 
 def stock_check(tickets: DataFrame, lines: DataFrame, links: DataFrame,
-                stock: DataFrame) -> DataFrame:
+                stock: DataFrame, recipes: DataFrame | None = None,
+                use_recipe: bool = False) -> DataFrame:
     """Per ticket with lines: does the stored stock cover every line through its links?
 
     Each line is checked alone: every unit linked to its item must exist and
     hold at least the line's quantity, and the item needs at least one link.
     Lines with a null item id are skipped; recipes, minimums and the active
-    flag are ignored.
+    flag are ignored.  With ``use_recipe`` each line is instead checked
+    against its recipe demand (as in ``explode_usage``): every unit it
+    consumes must exist and hold that many units.
     """
-    linked = (links.select("item_id", "inventory_id")
-              .join(stock.select("inventory_id", F.col("quantity").alias("on_hand")),
-                    "inventory_id", "left"))
+    on_hand = stock.select("inventory_id", F.col("quantity").alias("on_hand"))
     t = tickets_once(tickets).select("order_id")
     ln = lines_once(lines).select("order_id", "item_id", "quantity").join(t, "order_id", "left_semi")
+    if use_recipe:
+        bom = bill_of_materials(recipes, links).join(on_hand, "inventory_id", "left")
+        demand = F.greatest(F.lit(1), F.col("quantity") * F.greatest(F.lit(1), F.col("per_sale")))
+        ok = (F.col("item_id").isNull()
+              | F.coalesce(F.col("on_hand") >= demand, F.lit(False)))
+        return (ln.join(bom, "item_id", "left")
+                .groupBy("order_id").agg(F.bool_and(ok).alias("available")))
+    linked = links.select("item_id", "inventory_id").join(on_hand, "inventory_id", "left")
     ok = (F.col("item_id").isNull()
           | F.coalesce(F.col("on_hand") >= F.col("quantity"), F.lit(False)))
     return (ln.join(linked, "item_id", "left")

@@ -130,3 +130,24 @@ def test_stock_check_by_recipe_demand(spark, sf001):
     got = stock_check(t.tickets, t.ticket_lines, t.menu_links, t.stock_units, t.recipes,
                       use_recipe=True)
     assert_same(got, duck(sf001), STOCK_CHECK_BY_RECIPE_SQL)
+
+
+def test_default_parties_created_for_empty_tables(spark, sf001):
+    import datetime as dt
+
+    from tillbook.operators.orders import assign_default_parties
+    from tillbook.sources.schemas import SCHEMAS
+    t = Tables(spark, sf001)
+    empty_staff = spark.createDataFrame([], SCHEMAS["staff"])
+    empty_patrons = spark.createDataFrame([], SCHEMAS["patrons"])
+    res = assign_default_parties(t.tickets, empty_staff, empty_patrons, dt.date(2024, 4, 1))
+    staff = res["staff"].collect()
+    patrons = res["patrons"].collect()
+    assert [r.name for r in staff] == ["Demo Employee"]
+    assert staff[0].work_history == '{"role":"Cashier","active":true}'
+    assert [r.name for r in patrons] == ["Walk-up Customer"]
+    filled = res["tickets"]
+    assert filled.where(F.col("employee_id").isNull() | F.col("customer_id").isNull()).count() == 0
+    nulls = t.tickets.where(F.col("employee_id").isNull()).select("order_id").distinct()
+    got = filled.join(nulls, "order_id", "left_semi").select("employee_id").distinct().collect()
+    assert [r.employee_id for r in got] == [staff[0].employee_id]

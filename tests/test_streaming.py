@@ -75,3 +75,12 @@ def test_stream_posting_posts_each_ticket_once(spark, sf0001):
     last = outcome.agg(F.max("batch_id")).first()[0]
     tickets = spark.read.parquet(f"{out}/posted/batch_id={last}/tickets")
     assert tickets.count() == tickets.select("order_id").distinct().count() == posted.count()
+
+
+def test_streams_on_odd_rows(spark, odd_dir):
+    con = duck(odd_dir)
+    assert_same(jobs.stream_x_report(spark, odd_dir), con, register.X_REPORT_HOURLY_SQL)
+    assert_same(jobs.stream_sales_history(spark, odd_dir), con, analytics.SALES_HISTORY_SQL)
+    assert_same(jobs.stream_stock_alerts(spark, odd_dir), con, inventory.AUTO_DELIST_SQL)
+    assert_same(jobs.stream_register_ingest(spark, odd_dir), con,
+                "SELECT DISTINCT * FROM register_log")

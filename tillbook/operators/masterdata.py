@@ -14,7 +14,6 @@ rerun or a retried task produces the same ids.
 from __future__ import annotations
 
 import datetime as dt
-import decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -437,6 +436,3 @@ def delete_orders(tickets: DataFrame, lines: DataFrame, ids: DataFrame) -> dict[
     return {"removed": removed, "tickets": tickets.join(gone, "order_id", "left_anti"),
             "ticket_lines": lines.join(gone, "order_id", "left_anti")}
 
-
-def money(value: str) -> Column:
-    return F.lit(decimal.Decimal(value)).cast("decimal(10,2)")

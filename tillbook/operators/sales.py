@@ -7,13 +7,11 @@ days, weeks, months and hours in UTC, and sums money as recorded at the till
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import (
-    day_range, hour_bucket, month_start, synthetic_payment_method, tickets_once,
+    hour_bucket, month_start, synthetic_payment_method, tickets_once,
     top1, utc_date, week_start, lines_once, events_once,
 )
 
@@ -172,7 +170,3 @@ def register_daily_reconciliation(register_log: DataFrame, tickets: DataFrame) -
         F.coalesce("sales_without_ticket", F.lit(0).cast("bigint")).alias("sales_without_ticket"),
     ).orderBy("business_date")
 
-
-def dates_between(spark, start: dt.date | str, end: dt.date | str) -> DataFrame:
-    """The requested-dates table for reports: every date from start to end."""
-    return day_range(spark, start, end)

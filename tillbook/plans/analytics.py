@@ -17,7 +17,8 @@ REPORT_START = "2023-07-01"
 REPORT_END = "2023-09-30"
 
 
-def _tables(spark: SparkSession, data_dir: str) -> Tables:
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The source tables of a data folder, with the session pinned to UTC."""
     use_utc(spark)
     return Tables(spark, data_dir)
 
@@ -29,7 +30,7 @@ FROM (SELECT DISTINCT ON (order_id) * FROM tickets)
 
 
 def total_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.total_sales(_tables(spark, data_dir).tickets)
+    return sales.total_sales(open_tables(spark, data_dir).tickets)
 
 
 TOTAL_NUM_ORDERS_SQL = """
@@ -38,7 +39,7 @@ SELECT CAST(COUNT(DISTINCT order_id) AS BIGINT) AS total_num_orders FROM tickets
 
 
 def total_num_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.total_num_orders(_tables(spark, data_dir).tickets)
+    return sales.total_num_orders(open_tables(spark, data_dir).tickets)
 
 
 DISTINCT_WEEKS_SQL = """
@@ -48,7 +49,7 @@ FROM tickets
 
 
 def distinct_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.distinct_weeks(_tables(spark, data_dir).tickets)
+    return sales.distinct_weeks(open_tables(spark, data_dir).tickets)
 
 
 _TICKETS_ONCE = "(SELECT DISTINCT ON (order_id) *, timezone('UTC', order_ts) AS ts FROM tickets)"
@@ -60,7 +61,7 @@ FROM {_TICKETS_ONCE} GROUP BY 1 ORDER BY 1
 
 
 def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.weekly_sales(_tables(spark, data_dir).tickets)
+    return sales.weekly_sales(open_tables(spark, data_dir).tickets)
 
 
 WEEKLY_REVENUE_SQL = f"""
@@ -71,7 +72,7 @@ FROM {_TICKETS_ONCE} GROUP BY 1 ORDER BY 1
 
 
 def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.weekly_revenue(_tables(spark, data_dir).tickets)
+    return sales.weekly_revenue(open_tables(spark, data_dir).tickets)
 
 
 SALES_HISTORY_SQL = f"""
@@ -82,7 +83,7 @@ FROM {_TICKETS_ONCE} GROUP BY 1 ORDER BY 1
 
 
 def sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.sales_history(_tables(spark, data_dir).tickets)
+    return sales.sales_history(open_tables(spark, data_dir).tickets)
 
 
 AVERAGE_TOTAL_MONTH_SQL = f"""
@@ -94,7 +95,7 @@ FROM {_TICKETS_ONCE} GROUP BY 1 ORDER BY 1
 
 
 def average_total_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.average_total_month(_tables(spark, data_dir).tickets)
+    return sales.average_total_month(open_tables(spark, data_dir).tickets)
 
 
 _DAILY = f"""(SELECT CAST(ts AS DATE) AS day, CAST(SUM(total_price) AS DECIMAL(22,2)) AS total_sales
@@ -106,7 +107,7 @@ SELECT day, total_sales FROM {_DAILY} ORDER BY total_sales DESC NULLS FIRST, day
 
 
 def peak_sales_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.peak_sales_day(_tables(spark, data_dir).tickets, 10)
+    return sales.peak_sales_day(open_tables(spark, data_dir).tickets, 10)
 
 
 LOWEST_TEN_DAYS_SQL = f"""
@@ -115,7 +116,7 @@ SELECT day, total_sales FROM {_DAILY} ORDER BY total_sales ASC NULLS LAST, day L
 
 
 def lowest_ten_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.lowest_ten_days(_tables(spark, data_dir).tickets, 10)
+    return sales.lowest_ten_days(open_tables(spark, data_dir).tickets, 10)
 
 
 PEAK_HOURS_PER_DAY_SQL = f"""
@@ -130,7 +131,7 @@ WHERE rn = 1 ORDER BY day
 
 
 def peak_hours_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.peak_hours_per_day(_tables(spark, data_dir).tickets)
+    return sales.peak_hours_per_day(open_tables(spark, data_dir).tickets)
 
 
 ORDERS_BY_PAYMENT_SQL = f"""
@@ -146,7 +147,7 @@ FROM s GROUP BY 1 ORDER BY sales DESC
 
 
 def orders_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.orders_by_payment(_tables(spark, data_dir).tickets)
+    return sales.orders_by_payment(open_tables(spark, data_dir).tickets)
 
 
 _CALENDAR = f"""(SELECT CAST(d AS DATE) AS business_date
@@ -161,7 +162,7 @@ USING (business_date) ORDER BY 1
 
 
 def daily_order_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return sales.daily_order_count(t.tickets, day_range(spark, HISTORY_START, HISTORY_END))
 
 
@@ -177,7 +178,7 @@ USING (business_date) ORDER BY 1
 
 
 def daily_line_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return sales.daily_line_sales(t.tickets, t.ticket_lines,
                                   day_range(spark, HISTORY_START, HISTORY_END))
 
@@ -200,7 +201,7 @@ FROM reg FULL OUTER JOIN tic USING (business_date) ORDER BY 1
 
 
 def register_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return sales.register_daily_reconciliation(t.register_log, t.tickets)
 
 
@@ -213,7 +214,7 @@ GROUP BY name ORDER BY total_qty_sold DESC, name LIMIT 10
 
 
 def top_items_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return products.top_items_by_quantity(t.ticket_lines, t.menu, 10)
 
 
@@ -224,7 +225,7 @@ GROUP BY name ORDER BY total_used DESC, name LIMIT 25
 
 
 def most_used_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return products.most_used_items(t.ticket_lines, t.menu, 25)
 
 
@@ -235,7 +236,7 @@ GROUP BY name ORDER BY revenue DESC NULLS FIRST, name LIMIT 10
 
 
 def top_items_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return products.top_items_by_revenue(t.ticket_lines, t.menu, 10)
 
 
@@ -250,7 +251,7 @@ WHERE rn = 1 ORDER BY category
 
 
 def seller_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return products.seller_per_category(t.ticket_lines, t.menu)
 
 
@@ -277,7 +278,7 @@ FROM worst w LEFT JOIN best b ON b.day = w.lowest_sales_day ORDER BY 1
 
 
 def best_of_worst(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return products.best_of_worst(t.tickets, t.ticket_lines, t.menu)
 
 
@@ -292,7 +293,7 @@ GROUP BY name ORDER BY revenue DESC, qty DESC, name
 
 
 def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return products.sales_report(t.tickets, t.ticket_lines, t.menu, REPORT_START, REPORT_END)
 
 
@@ -305,7 +306,7 @@ ORDER BY 1, 2
 
 
 def menu_item_inv(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return products.menu_item_inv(t.menu, t.menu_links, t.stock_units)
 
 
@@ -320,5 +321,5 @@ ORDER BY s.quantity, item_name LIMIT 15
 
 
 def inv_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return products.inv_cost_summary(t.stock_units, t.menu_links, t.menu, 15)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import inventory
-from tillbook.plans.analytics import HISTORY_END, HISTORY_START, _tables
+from tillbook.plans.analytics import HISTORY_END, HISTORY_START, open_tables
 from tillbook.session import new_run_dir
 from tillbook.sources.sinks import write_table
 
@@ -20,7 +20,7 @@ WHERE m.is_active ORDER BY m.name, m.item_id
 
 
 def menu_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return inventory.menu_availability(t.menu, t.menu_links, t.stock_units, t.stock_info)
 
 
@@ -41,7 +41,7 @@ WHERE rn = 1
 
 
 def inventory_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return inventory.inventory_listing(t.stock_units, t.stock_info, t.menu_links, t.menu)
 
 
@@ -61,7 +61,7 @@ EXPLODE_USAGE_SQL = f"SELECT * FROM {_USAGE}"
 
 
 def explode_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return inventory.explode_usage(t.tickets, t.ticket_lines, t.recipes, t.menu_links)
 
 
@@ -76,7 +76,7 @@ INVENTORY_USAGE_SQL = f"SELECT * FROM {_USAGE_BY_NAME} ORDER BY used_total DESC,
 
 
 def _usage_by_name(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END):
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     if start is None or end is None:
         usage = inventory.explode_usage(t.tickets.limit(0), t.ticket_lines, t.recipes,
                                         t.menu_links)
@@ -116,7 +116,7 @@ ORDER BY i.min_quantity - s.quantity DESC, item_name ASC NULLS LAST
 
 
 def restock_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return inventory.restock_report(t.stock_units, t.stock_info)
 
 
@@ -137,7 +137,7 @@ def _usage(t):
 
 
 def deplete_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return inventory.deplete_stock(t.stock_units, _usage(t))
 
 
@@ -150,7 +150,7 @@ WHERE i.min_quantity IS NOT NULL AND d.quantity < i.min_quantity
 
 
 def restock_after_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return inventory.restock_after_sales(t.stock_units, t.stock_info, _usage(t))
 
 
@@ -158,7 +158,7 @@ STOCK_VIEW_SQL = "SELECT inventory_id, quantity, last_restocked, last_quantity F
 
 
 def stock_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return inventory.stock_view(spark, t.stock_units)
 
 
@@ -174,7 +174,7 @@ SELECT order_id, bool_and(ok) AS available FROM chk GROUP BY order_id
 
 
 def stock_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return inventory.stock_check(t.tickets, t.ticket_lines, t.menu_links, t.stock_units)
 
 
@@ -204,7 +204,7 @@ def auto_delist(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The crossings are written once to the output folder and read back, so the
     menu and metadata updates and the returned result reuse one computation.
     """
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "auto_delist")
     hits = inventory.first_crossings(_usage(t), t.stock_units, t.stock_info, t.menu_links)
     hits = write_table(hits, f"{out}/crossings")

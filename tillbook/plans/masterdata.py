@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import masterdata
-from tillbook.plans.analytics import _tables
+from tillbook.plans.analytics import open_tables
 
 EMPLOYEE_ROSTER_SQL = """
 SELECT employee_id, name,
@@ -18,4 +18,4 @@ FROM staff ORDER BY name, employee_id
 
 
 def employee_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    return masterdata.employee_roster(_tables(spark, data_dir).staff)
+    return masterdata.employee_roster(open_tables(spark, data_dir).staff)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import orders
-from tillbook.plans.analytics import _tables
+from tillbook.plans.analytics import open_tables
 from tillbook.session import new_run_dir
 from tillbook.sources.sinks import write_table
 
@@ -18,7 +18,7 @@ SALES_TARGET = "1250000.00"
 
 
 def replay_carts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.replay_carts(_tables(spark, data_dir).cart_edits)
+    return orders.replay_carts(open_tables(spark, data_dir).cart_edits)
 
 
 _LINES_ONCE = "(SELECT DISTINCT ON (id) * FROM ticket_lines)"
@@ -31,7 +31,7 @@ FROM {_LINES_ONCE} WHERE item_id IS NOT NULL GROUP BY 1, 2
 
 
 def consolidate_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.consolidate_baskets(_tables(spark, data_dir).ticket_lines).drop("first_id", "first_line_no")
+    return orders.consolidate_baskets(open_tables(spark, data_dir).ticket_lines).drop("first_id", "first_line_no")
 
 
 PRICE_ORDERS_SQL = f"""
@@ -45,7 +45,7 @@ FROM s
 
 
 def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.price_orders(_tables(spark, data_dir).ticket_lines, "0.08", "0")
+    return orders.price_orders(open_tables(spark, data_dir).ticket_lines, "0.08", "0")
 
 
 ORDER_ITEM_MAP_SQL = f"""
@@ -60,7 +60,7 @@ FROM p GROUP BY 1
 
 
 def order_item_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orders.order_item_map(_tables(spark, data_dir).ticket_lines)
+    return orders.order_item_map(open_tables(spark, data_dir).ticket_lines)
 
 
 VALIDATE_ORDERS_SQL = """
@@ -72,7 +72,7 @@ FROM (SELECT DISTINCT ON (order_id) * FROM tickets)
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return orders.validate_orders(t.tickets, t.ticket_lines)
 
 
@@ -86,7 +86,7 @@ FROM (SELECT DISTINCT ON (order_id) * FROM tickets)
 
 
 def assign_default_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return orders.assign_default_parties(t.tickets, t.staff, t.patrons, DEFAULTS_AS_OF)["tickets"]
 
 
@@ -101,7 +101,7 @@ FROM patrons p LEFT JOIN t ON t.customer_id = p.customer_id GROUP BY 1
 
 def customer_loyalty(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute points and histories; write the patrons table with them."""
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "customer_loyalty")
     loyalty = write_table(orders.customer_loyalty(t.patrons, t.tickets), f"{out}/loyalty")
     write_table(orders.apply_loyalty(t.patrons, loyalty), f"{out}/patrons")
@@ -122,7 +122,7 @@ FROM t, f
 
 def rescale_to_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rescale totals and prices toward the sales target; write both tables."""
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "rescale_to_target")
     result = orders.rescale_to_target(t.tickets, t.ticket_lines, SALES_TARGET)
     write_table(result["tickets"], f"{out}/tickets")
@@ -144,7 +144,7 @@ FROM l GROUP BY order_id, item_id
 def consolidated_line_load(spark: SparkSession, data_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Clean and merge the raw line feed; write the clean table and the quarantined lines."""
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "consolidated_line_load")
     result = orders.consolidated_line_load(t.ticket_lines, t.tickets, t.menu)
     write_table(result["quarantine"], f"{out}/quarantine")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import loading, quality
-from tillbook.plans.analytics import _tables
+from tillbook.plans.analytics import open_tables
 from tillbook.session import new_run_dir
 from tillbook.sources.schemas import TABLE_NAMES
 
@@ -15,7 +15,7 @@ LOAD_TABLES_SQL = " UNION ALL ".join(
 
 def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, schema-checked read of all twelve tables; one row count per table."""
-    return loading.row_counts(_tables(spark, data_dir).all())
+    return loading.row_counts(open_tables(spark, data_dir).all())
 
 
 CONFORM_TABLE_SQL = """
@@ -29,7 +29,7 @@ FROM tickets
 
 
 def conform_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loading.conform_tickets(_tables(spark, data_dir).tickets)
+    return loading.conform_tickets(open_tables(spark, data_dir).tickets)
 
 
 def _rule_sql():
@@ -50,7 +50,7 @@ CHECK_VIOLATIONS_SQL = _rule_sql()
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.check_violations(_tables(spark, data_dir))
+    return quality.check_violations(open_tables(spark, data_dir))
 
 
 KEY_VIOLATIONS_SQL = " UNION ALL ".join(
@@ -62,7 +62,7 @@ KEY_VIOLATIONS_SQL = " UNION ALL ".join(
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.key_violations(_tables(spark, data_dir))
+    return quality.key_violations(open_tables(spark, data_dir))
 
 
 _FIRST = {"menu_links": "id", "tickets": "order_id", "ticket_lines": "id",
@@ -77,7 +77,7 @@ ORPHAN_ROWS_SQL = " UNION ".join(
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.orphan_rows(_tables(spark, data_dir))
+    return quality.orphan_rows(open_tables(spark, data_dir))
 
 
 AUDIT_INTEGRITY_SQL = f"""
@@ -88,7 +88,7 @@ UNION ALL SELECT 'orphan' AS kind, *, CAST(NULL AS BIGINT) AS n FROM ({ORPHAN_RO
 
 
 def audit_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.audit_integrity(_tables(spark, data_dir))
+    return quality.audit_integrity(open_tables(spark, data_dir))
 
 
 DATASET_SUMMARY_SQL = """
@@ -109,18 +109,18 @@ FROM tickets
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return loading.dataset_summary(t.tickets, t.ticket_lines, t.patrons, t.staff, t.menu)
 
 
 def ingest_pos_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Ingest all twelve feeds into clean tables; returns per-table row accounting."""
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return loading.ingest(t.all(), target or new_run_dir(spark, "ingest_pos_tables"))
 
 
 def bulk_load(spark: SparkSession, data_dir: str, target: str | None = None,
               truncate_first: bool = True) -> DataFrame:
     """Load all twelve tables into target folders, parents first."""
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return loading.bulk_load(t.all(), target or new_run_dir(spark, "bulk_load"), truncate_first)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import day_range
 from tillbook.operators import register
-from tillbook.plans.analytics import HISTORY_END, HISTORY_START, _tables
+from tillbook.plans.analytics import HISTORY_END, HISTORY_START, open_tables
 from tillbook.session import new_run_dir
 from tillbook.sources.sinks import write_table
 
@@ -30,7 +30,7 @@ FROM {_EVENTS_ONCE} WHERE activity_type = 'SALE' GROUP BY 1, 2 ORDER BY 1, 2
 
 
 def x_report_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return register.x_report_hourly(_tables(spark, data_dir).register_log)
+    return register.x_report_hourly(open_tables(spark, data_dir).register_log)
 
 
 _X_TOTALS = f"""(
@@ -59,7 +59,7 @@ def _register_dates(spark):
 
 
 def x_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return register.x_report_totals(t.register_log, _register_dates(spark))
 
 
@@ -79,7 +79,7 @@ FROM {_X_TOTALS} ORDER BY 1
 
 
 def z_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return register.z_report(t.register_log, _register_dates(spark))
 
 
@@ -98,7 +98,7 @@ FROM c LEFT JOIN day_closes z USING (report_date) ORDER BY 1
 
 
 def z_report_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return register.z_report_lookup(t.day_closes, day_range(spark, HISTORY_START, HISTORY_END))
 
 
@@ -116,7 +116,7 @@ FROM t LEFT JOIN s USING (order_id)
 
 
 def sales_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     return register.sales_activity(t.tickets, t.ticket_lines)
 
 
@@ -134,7 +134,7 @@ WHERE z.report_date IN (SELECT business_date FROM fresh)
 def close_days(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                as_of: dt.datetime = CLOSE_AS_OF) -> DataFrame:
     """Close every open register date; write the new day_closes and register_log tables."""
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "close_days")
     dates = t.register_log.select("business_date").distinct()
     result = register.close_days(t.register_log, t.day_closes, dates, as_of)
@@ -159,7 +159,7 @@ FROM t LEFT JOIN s USING (order_id)
 
 def reopen_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reopen every closed date; write the new day_closes and register_log tables."""
-    t = _tables(spark, data_dir)
+    t = open_tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "reopen_days")
     dates = t.day_closes.select(F.col("report_date").alias("business_date")).distinct()
     result = register.reopen_days(t.day_closes, t.register_log, t.tickets, t.ticket_lines, dates)

@@ -84,3 +84,19 @@ def test_streams_on_odd_rows(spark, odd_dir):
     assert_same(jobs.stream_stock_alerts(spark, odd_dir), con, inventory.AUTO_DELIST_SQL)
     assert_same(jobs.stream_register_ingest(spark, odd_dir), con,
                 "SELECT DISTINCT * FROM register_log")
+
+
+def test_update_log_snapshots_keep_the_newest_rows(spark):
+    from tillbook.streaming.sinks import UpdateLog, current
+    path = tempfile.mkdtemp(prefix="updates-")
+    log = UpdateLog(path, ["k"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 1)], [("b", 3)], [("a", 5)]]
+    for i, rows in enumerate(batches):
+        log(spark.createDataFrame(rows, "k string, v int"), i)
+    got = {r.k: r.v for r in current(spark, path, ["k"]).collect()}
+    assert got == {"a": 5, "b": 3, "c": 1}
+    snaps = spark.read.parquet(f"{path}/snapshots")
+    assert sorted(r.upto for r in snaps.select("upto").distinct().collect()) == [2, 4]
+    # replaying a batch replaces it
+    log(spark.createDataFrame([("a", 7)], "k string, v int"), 4)
+    assert {r.k: r.v for r in current(spark, path, ["k"]).collect()}["a"] == 7

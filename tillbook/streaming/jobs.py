@@ -57,7 +57,7 @@ def stream_x_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = out_dir or new_run_dir(spark, "stream_x_report")
     events = _feed(spark, data_dir, "register_log", feeds, max_files_per_trigger)
     _run(live.hourly_register_updates(events).writeStream.outputMode("update")
-         .foreachBatch(UpdateLog(f"{out}/updates")), f"{out}/checkpoint")
+         .foreachBatch(UpdateLog(f"{out}/updates", ["business_date", "w"])), f"{out}/checkpoint")
     windows = current(spark, f"{out}/updates", ["business_date", "w"])
     return live.x_report_from_windows(windows).orderBy("business_date", "hr")
 
@@ -70,7 +70,7 @@ def stream_sales_history(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or new_run_dir(spark, "stream_sales_history")
     tickets = _feed(spark, data_dir, "tickets", feeds, max_files_per_trigger)
     _run(live.hourly_ticket_updates(tickets).writeStream.outputMode("update")
-         .foreachBatch(UpdateLog(f"{out}/updates")), f"{out}/checkpoint")
+         .foreachBatch(UpdateLog(f"{out}/updates", ["w"])), f"{out}/checkpoint")
     windows = current(spark, f"{out}/updates", ["w"])
     return live.sales_history_from_windows(windows).orderBy("hour_bucket")
 
@@ -105,7 +105,7 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
              .where(F.col("min_q") >= 0)
              .select("inventory_id", (F.col("stored") - F.col("min_q")).alias("need"), "stored"))
     _run(live.stock_alert_updates(usage, units).writeStream.outputMode("update")
-         .foreachBatch(UpdateLog(f"{out}/updates")), f"{out}/checkpoint")
+         .foreachBatch(UpdateLog(f"{out}/updates", ["inventory_id"])), f"{out}/checkpoint")
     item = t.menu_links.groupBy("inventory_id").agg(F.min("item_id").alias("item_id"))
     return (current(spark, f"{out}/updates", ["inventory_id"])
             .join(item, "inventory_id", "left")

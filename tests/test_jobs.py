@@ -151,3 +151,23 @@ def test_default_parties_created_for_empty_tables(spark, sf001):
     nulls = t.tickets.where(F.col("employee_id").isNull()).select("order_id").distinct()
     got = filled.join(nulls, "order_id", "left_semi").select("employee_id").distinct().collect()
     assert [r.employee_id for r in got] == [staff[0].employee_id]
+
+
+def test_conform_accepts_both_item_quantity_forms_and_fills_defaults(spark):
+    import datetime as dt
+
+    from tillbook.operators.loading import conform_table, conform_tickets
+    ts = dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
+    as_map = spark.createDataFrame(
+        [("o1", None, None, ts, None, None, {"a": 2, "b": 1})],
+        "order_id string, employee_id string, customer_id string, order_ts timestamp, "
+        "total_price decimal(12,2), payment_method string, item_quantity map<string,int>")
+    r = conform_tickets(as_map).first()
+    assert (r.payment_method, r.total_price, r.item_count) == ("Cash", decimal.Decimal("0.00"), 3)
+    assert r.item_quantity == {"a": 2, "b": 1} and r.business_date == dt.date(2024, 1, 1)
+    as_count = as_map.drop("item_quantity").withColumn("item_quantity", F.lit(4))
+    r = conform_tickets(as_count).first()
+    assert (r.item_quantity, r.item_count) == ({}, 4)
+    info = spark.createDataFrame([("u1", "Cups")], "inventory_id string, display_name string")
+    r = conform_table(info, "stock_info").first()
+    assert (r.unit, r.min_quantity, r.is_on_menu, r.base_price) == ("", 0, False, decimal.Decimal("0.00"))

@@ -4,30 +4,75 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from tillbook.functions import tickets_once, utc_date, week_start
-from tillbook.sources.schemas import PARENTS_FIRST
+from tillbook.sources.schemas import PARENTS_FIRST, SCHEMAS
 from tillbook.sources.sinks import write_table
 from tillbook.operators.quality import flag_rows
 
 
+# Column defaults of the declared schema: used where a stored value is null
+# and for declared columns a source lacks.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "patrons": {"points": 0, "purchase_history": []},
+    "staff": {"work_history": "{}"},
+    "menu": {"is_active": True, "toppings": []},
+    "tickets": {"total_price": 0, "payment_method": "Cash"},
+    "stock_info": {"unit": "", "min_quantity": 0, "is_on_menu": False, "base_price": 0},
+    "recipes": {"quantity_used": 1},
+    "register_log": {"amount": 0, "tax_amount": 0, "payment_method": "Cash", "item_count": 0},
+}
+
+
+def _default(value: object, data_type) -> Column:
+    if isinstance(value, list):
+        return F.array(*[F.lit(v) for v in value]).cast(data_type)
+    return F.lit(value).cast(data_type)
+
+
+def conform_table(df: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A table in its declared layout: declared columns cast to their types,
+    nulls replaced by the column defaults, and absent columns filled with the
+    default (or null).  Other source columns are dropped unless named in ``keep``.
+    """
+    defaults = DEFAULTS.get(table, {})
+    cols = []
+    for field in SCHEMAS[table].fields:
+        have = field.name in df.columns
+        value = F.col(field.name).cast(field.dataType) if have else F.lit(None).cast(field.dataType)
+        if field.name in defaults:
+            value = F.coalesce(value, _default(defaults[field.name], field.dataType))
+        cols.append(value.alias(field.name))
+    return df.select(*cols, *keep)
+
+
 def conform_tickets(tickets: DataFrame) -> DataFrame:
     """Raw tickets in the declared header layout, one row per input row.
 
     Adds the UTC business date, reads a null total as 0.00 and a null payment
     method as 'Cash' (other text unchanged), and fills the item map and item
-    count the header carries with their defaults.
+    count the header carries.  A source may carry ``item_quantity`` either as
+    an item-to-quantity map or as a plain count of items; both are accepted.
     """
-    return tickets.select(
+    empty = F.create_map().cast("map<string,int>")
+    kind = tickets.schema["item_quantity"].dataType if "item_quantity" in tickets.columns else None
+    if isinstance(kind, MapType):
+        src = tickets.withColumn("_iq", F.col("item_quantity").cast("map<string,int>"))
+        items = F.coalesce(F.col("_iq"), empty)
+        count = F.aggregate(F.map_values(items), F.lit(0), lambda a, x: a + x)
+    elif kind is not None:
+        src = tickets.withColumn("_iq", F.col("item_quantity").cast("int"))
+        items, count = empty, F.coalesce(F.col("_iq"), F.lit(0))
+    else:
+        src = tickets.withColumn("_iq", F.lit(None))
+        items, count = empty, F.lit(0)
+    return conform_table(src, "tickets", keep=("_iq",)).select(
         "order_id", "employee_id", "customer_id", "order_ts",
-        utc_date("order_ts").alias("business_date"),
-        F.coalesce("total_price", F.lit(0).cast("decimal(12,2)")).cast("decimal(12,2)")
-        .alias("total_price"),
-        F.coalesce("payment_method", F.lit("Cash")).alias("payment_method"),
-        F.create_map().cast("map<string,int>").alias("item_quantity"),
-        F.lit(0).cast("int").alias("item_count"))
+        utc_date("order_ts").alias("business_date"), "total_price", "payment_method",
+        items.alias("item_quantity"), count.cast("int").alias("item_count"))
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -53,7 +53,7 @@ _USAGE = """(
           SELECT item_id, inventory_id, 1 FROM menu_links
           WHERE item_id NOT IN (SELECT menu_item_id FROM recipes))
   SELECT l.id AS line_id, l.order_id, l.item_id AS menu_item_id, b.inventory_id,
-         t.order_ts AS usage_time, CAST(timezone('UTC', t.order_ts) AS DATE) AS business_date,
+         timezone('UTC', t.order_ts) AS usage_time, CAST(timezone('UTC', t.order_ts) AS DATE) AS business_date,
          CAST(greatest(1, l.quantity * greatest(1, b.per_sale)) AS INTEGER) AS quantity_used
   FROM l JOIN t USING (order_id) JOIN bom b ON b.item_id = l.item_id)"""
 

@@ -19,7 +19,7 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONFORM_TABLE_SQL = """
-SELECT order_id, employee_id, customer_id, order_ts,
+SELECT order_id, employee_id, customer_id, timezone('UTC', order_ts) AS order_ts,
        CAST(timezone('UTC', order_ts) AS DATE) AS business_date,
        CAST(COALESCE(total_price, 0) AS DECIMAL(12,2)) AS total_price,
        COALESCE(payment_method, 'Cash') AS payment_method,

@@ -106,8 +106,8 @@ SALES_ACTIVITY_SQL = """
 WITH t AS (SELECT DISTINCT ON (order_id) * FROM tickets),
 s AS (SELECT order_id, COALESCE(SUM(quantity * unit_price), 0) AS subtotal, SUM(quantity) AS n
       FROM (SELECT DISTINCT ON (id) * FROM ticket_lines) GROUP BY 1)
-SELECT t.order_id, CAST(timezone('UTC', t.order_ts) AS DATE) AS business_date, t.order_ts AS event_time,
-       'SALE' AS activity_type, CAST(COALESCE(t.total_price, 0) AS DECIMAL(12,2)) AS amount,
+SELECT t.order_id, CAST(timezone('UTC', t.order_ts) AS DATE) AS business_date,
+       timezone('UTC', t.order_ts) AS event_time, 'SALE' AS activity_type, CAST(COALESCE(t.total_price, 0) AS DECIMAL(12,2)) AS amount,
        CAST(greatest(COALESCE(t.total_price, 0) - COALESCE(s.subtotal, 0), 0) AS DECIMAL(12,2)) AS tax_amount,
        COALESCE(t.payment_method, 'Cash') AS payment_method,
        CAST(COALESCE(s.n, 0) AS BIGINT) AS item_count
@@ -149,8 +149,8 @@ WITH t AS (SELECT DISTINCT ON (order_id) * FROM tickets
            WHERE CAST(timezone('UTC', order_ts) AS DATE) IN (SELECT report_date FROM day_closes)),
 s AS (SELECT order_id, COALESCE(SUM(quantity * unit_price), 0) AS subtotal, SUM(quantity) AS n
       FROM (SELECT DISTINCT ON (id) * FROM ticket_lines) GROUP BY 1)
-SELECT t.order_id, CAST(timezone('UTC', t.order_ts) AS DATE) AS business_date, t.order_ts AS event_time,
-       CAST(COALESCE(t.total_price, 0) AS DECIMAL(12,2)) AS amount,
+SELECT t.order_id, CAST(timezone('UTC', t.order_ts) AS DATE) AS business_date,
+       timezone('UTC', t.order_ts) AS event_time, CAST(COALESCE(t.total_price, 0) AS DECIMAL(12,2)) AS amount,
        CAST(greatest(COALESCE(t.total_price, 0) - COALESCE(s.subtotal, 0), 0) AS DECIMAL(12,2)) AS tax_amount,
        'Cash' AS payment_method, CAST(COALESCE(s.n, 0) AS BIGINT) AS item_count
 FROM t LEFT JOIN s USING (order_id)

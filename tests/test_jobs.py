@@ -158,6 +158,7 @@ def test_conform_accepts_both_item_quantity_forms_and_fills_defaults(spark):
 
     from tillbook.operators.loading import conform_table, conform_tickets
     ts = dt.datetime(2024, 1, 1, 23, 30, tzinfo=dt.timezone.utc)
+    # a made-up ticket for the test, in the map form and the count form of item_quantity
     as_map = spark.createDataFrame(
         [("o1", None, None, ts, None, None, {"a": 2, "b": 1})],
         "order_id string, employee_id string, customer_id string, order_ts timestamp, "

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what its SQL returns, on sf0.01 and the odd tables."""
+"""Every job with result SQL returns what its SQL returns, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 

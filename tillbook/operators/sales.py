@@ -65,7 +65,8 @@ def average_total_month(tickets: DataFrame) -> DataFrame:
     return (tickets_once(tickets)
             .groupBy(month_start("order_ts").alias("month_start"))
             .agg(F.count("*").cast("bigint").alias("orders"),
-                 (F.sum("total_price").cast("double") / F.count("total_price")).alias("avg_ticket"),
+                 F.try_divide(F.sum("total_price").cast("double"), F.count("total_price"))
+                 .alias("avg_ticket"),
                  F.sum("total_price").cast(SUM_MONEY).alias("sales"))
             .orderBy("month_start"))
 

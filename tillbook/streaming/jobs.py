@@ -32,8 +32,21 @@ def _feed(spark, data_dir, table, feeds, max_files):
     return read_feed(spark, path, table, max_files)
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(writer, checkpoint: str, state_partitions: int | None = None) -> None:
+    """Run a query to the end of its input.
+
+    Streams get no adaptive coalescing, so the number of state partitions is
+    set when the query first starts (the checkpoint keeps it afterwards): by
+    default one per core of the cluster rather than the batch shuffle setting.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     q.awaitTermination()
 
 

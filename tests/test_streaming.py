@@ -100,3 +100,18 @@ def test_update_log_snapshots_keep_the_newest_rows(spark):
     # replaying a batch replaces it
     log(spark.createDataFrame([("a", 7)], "k string, v int"), 4)
     assert {r.k: r.v for r in current(spark, path, ["k"]).collect()}["a"] == 7
+
+
+def test_stream_posting_keeps_the_whole_usage_log(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="sink-post-usage-")
+    landing = tempfile.mkdtemp(prefix="feed-post-usage-")
+    _land(sf0001, "tickets", landing, 0, PARTS)
+    outcome = jobs.stream_post_orders(spark, sf0001, out_dir=out, feeds={"tickets": landing},
+                                      max_files_per_trigger=2)
+    last = outcome.agg(F.max("batch_id")).first()[0]
+    usage = spark.read.parquet(f"{out}/posted/batch_id={last}/usage")
+    posted = outcome.where(F.col("status") == "POSTED").select("order_id")
+    assert usage.select("order_id").distinct().count() <= posted.count()
+    assert usage.join(posted, "order_id", "left_anti").count() == 0
+    first = outcome.where((F.col("batch_id") == 0) & (F.col("status") == "POSTED")).select("order_id")
+    assert usage.join(first, "order_id", "left_semi").count() > 0

@@ -155,7 +155,7 @@ class StreamPoster:
     """
 
     TABLES = ("tickets", "ticket_lines", "register_log", "stock_units", "menu", "stock_info",
-              "staff", "patrons")
+              "staff", "patrons", "usage")
 
     def __init__(self, spark: SparkSession, initial: dict[str, DataFrame], lines: DataFrame,
                  root: str, as_of: dt.date):

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions import lines_once, tickets_once
 from tillbook.operators.inventory import bill_of_materials
 from tillbook.session import new_run_dir, use_utc
 from tillbook.sources import Tables
@@ -101,7 +100,9 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or new_run_dir(spark, "stream_stock_alerts")
     t = Tables(spark, data_dir)
     lines = _feed(spark, data_dir, "ticket_lines", feeds, max_files_per_trigger)
-    stamps = tickets_once(t.tickets).select("order_id", "order_ts")
+    # a plain scan, evaluated again each micro-batch: repeated tickets are
+    # identical, so the copies they make of a line fall to the line de-duplication
+    stamps = t.tickets.select("order_id", "order_ts")
     stamped = (lines.where(F.col("item_id").isNotNull())
                .join(stamps, "order_id")
                .withWatermark("order_ts", live.LATENESS)
@@ -140,8 +141,9 @@ def stream_post_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     initial = {**empty, "menu": t.menu, "menu_links": t.menu_links, "recipes": t.recipes,
                "stock_units": t.stock_units, "stock_info": t.stock_info, "staff": t.staff,
                "patrons": t.patrons, "register_log": t.register_log}
-    poster = live.StreamPoster(spark, initial, lines_once(t.ticket_lines),
-                               f"{out}/posted", POSTING_AS_OF)
+    # the batch's lines are picked from the line table each micro-batch and
+    # de-duplicated there, so the whole table is never de-duplicated per batch
+    poster = live.StreamPoster(spark, initial, t.ticket_lines, f"{out}/posted", POSTING_AS_OF)
     tickets = _feed(spark, data_dir, "tickets", feeds, max_files_per_trigger)
     _run(tickets.writeStream.foreachBatch(poster), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/posted/outcome").select("order_id", "status", "batch_id")

@@ -146,19 +146,39 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
+def _with_parent_flags(df: DataFrame, tables: Mapping[str, DataFrame], table: str) -> tuple[DataFrame, Column]:
+    """``df`` joined once to the key set of each parent of ``table``, and an array
+    of the names of the foreign keys a row breaks (a null foreign key breaks none).
+
+    Each parent contributes its distinct keys, so the left joins never repeat
+    a child row, and one pass over the child checks all of its foreign keys.
+    """
+    flags = []
+    for i, fk in enumerate(f for f in FOREIGN_KEYS if f.table == table):
+        parent = (tables[fk.parent].select(F.col(fk.parent_key).alias(f"_pk{i}")).distinct()
+                  .withColumn(f"_hit{i}", F.lit(True)))
+        df = df.join(parent, F.col(fk.column) == F.col(f"_pk{i}"), "left").drop(f"_pk{i}")
+        flags.append(F.when(F.col(fk.column).isNotNull() & F.col(f"_hit{i}").isNull(),
+                            F.lit(fk.name)))
+    if not flags:
+        return df, F.array().cast("array<string>")
+    return df, F.array_compact(F.array(*flags))
+
+
 def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, rule, key) for child rows whose foreign key names no parent row.
 
-    A null foreign key is not an orphan.  The key is the child row's first column.
+    A null foreign key is not an orphan.  The key is the child row's first
+    column.  Each child table is read once for all of its foreign keys.
     """
     parts = []
-    for fk in FOREIGN_KEYS:
-        child = tables[fk.table]
-        parent = tables[fk.parent].select(F.col(fk.parent_key).alias("_pk")).distinct()
-        orphans = (child.where(F.col(fk.column).isNotNull())
-                   .join(parent, F.col(fk.column) == F.col("_pk"), "left_anti"))
-        parts.append(orphans.select(
-            F.lit(fk.table).alias("table_name"), F.lit(fk.name).alias("rule"),
+    for table in dict.fromkeys(fk.table for fk in FOREIGN_KEYS):
+        child = tables[table]
+        cols = list(dict.fromkeys([first_column(child),
+                                   *[fk.column for fk in FOREIGN_KEYS if fk.table == table]]))
+        joined, broken = _with_parent_flags(child.select(*cols), tables, table)
+        parts.append(joined.select(
+            F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
             F.col(first_column(child)).cast("string").alias("key")))
     return _union(parts).distinct()
 
@@ -175,15 +195,10 @@ def audit_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
 def flag_rows(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     """Distinct rows of ``table`` with ``_rules``: the row and foreign-key rules each breaks."""
     df = tables[table].distinct()
-    flags = [broken_rules(df, table)]
-    for i, fk in enumerate(f for f in FOREIGN_KEYS if f.table == table):
-        parent = (tables[fk.parent].select(F.col(fk.parent_key).alias(f"_pk{i}")).distinct()
-                  .withColumn(f"_hit{i}", F.lit(True)))
-        df = df.join(parent, F.col(fk.column) == F.col(f"_pk{i}"), "left").drop(f"_pk{i}")
-        flags.append(F.array(F.when(F.col(fk.column).isNotNull() & F.col(f"_hit{i}").isNull(),
-                                    F.lit(fk.name))))
-    cols = [c for c in tables[table].columns]
-    return df.select(*cols, F.array_compact(F.concat(*flags)).alias("_rules"))
+    row_flags = broken_rules(df, table)
+    joined, fk_flags = _with_parent_flags(df.withColumn("_row_rules", row_flags), tables, table)
+    return joined.select(*tables[table].columns,
+                         F.concat(F.col("_row_rules"), fk_flags).alias("_rules"))
 
 
 # --------------------------------------------------------------------------

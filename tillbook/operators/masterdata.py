@@ -186,8 +186,8 @@ def update_stock(stock: DataFrame, info: DataFrame, counts: DataFrame,
     ``counts``: seq, inventory_id, quantity, name, unit, min_quantity.  The
     count sets quantity and last_quantity = as_of (last_restocked stays).  A
     change with a name upserts the unit's metadata (name, unit, minimum),
-    keeping the stored on-menu flag and base price, or false and 0.00 for a
-    unit without metadata.  Counts for unknown units do nothing.
+    keeping the stored on-menu flag and base price (nulls included), or false
+    and 0.00 for a unit without metadata.  Counts for unknown units do nothing.
     """
     c = (_latest(counts, "inventory_id")
          .join(stock.select("inventory_id"), "inventory_id", "left_semi"))
@@ -203,17 +203,17 @@ def update_stock(stock: DataFrame, info: DataFrame, counts: DataFrame,
     meta = c.where(F.col("name").isNotNull()).select(
         "inventory_id", F.col("name").alias("_n"), F.col("unit").alias("_u"),
         F.col("min_quantity").alias("_m"), F.lit(True).alias("_new"))
-    merged = info.join(meta, "inventory_id", "full")
+    merged = info.withColumn("_had", F.lit(True)).join(meta, "inventory_id", "full")
     up = F.col("_new").isNotNull()
+    fresh = up & F.col("_had").isNull()
     new_info = merged.select(
         "inventory_id",
         F.when(up, F.col("_n")).otherwise(F.col("display_name")).alias("display_name"),
         F.when(up, F.col("_u")).otherwise(F.col("unit")).alias("unit"),
         F.when(up, F.col("_m")).otherwise(F.col("min_quantity")).cast("int").alias("min_quantity"),
-        F.when(up, F.coalesce("is_on_menu", F.lit(False)))
-        .otherwise(F.col("is_on_menu")).alias("is_on_menu"),
-        F.when(up, F.coalesce("base_price", F.lit(0).cast("decimal(10,2)")))
-        .otherwise(F.col("base_price")).cast("decimal(10,2)").alias("base_price"))
+        F.when(fresh, F.lit(False)).otherwise(F.col("is_on_menu")).alias("is_on_menu"),
+        F.when(fresh, F.lit(0).cast("decimal(10,2)")).otherwise(F.col("base_price"))
+        .cast("decimal(10,2)").alias("base_price"))
     counted = (c.select("inventory_id").join(new_stock, "inventory_id")
                .join(new_info, "inventory_id", "left"))
     return {"counted": counted, "stock_units": new_stock, "stock_info": new_info}

@@ -172,3 +172,17 @@ def test_conform_accepts_both_item_quantity_forms_and_fills_defaults(spark):
     info = spark.createDataFrame([("u1", "Cups")], "inventory_id string, display_name string")
     r = conform_table(info, "stock_info").first()
     assert (r.unit, r.min_quantity, r.is_on_menu, r.base_price) == ("", 0, False, decimal.Decimal("0.00"))
+
+
+def test_ingest_can_partition_facts_by_date(spark, sf001):
+    target = _fresh()
+    t = Tables(spark, sf001)
+    stats = {r.table_name: r for r in loading.ingest(
+        t.all(), target, partition_by={"register_log": ["business_date"]}).collect()}
+    log = spark.read.parquet(f"{target}/register_log")
+    assert log.count() == stats["register_log"].rows_written
+    day = log.select("business_date").first()[0]
+    one_day = spark.read.parquet(f"{target}/register_log").where(F.col("business_date") == day)
+    assert one_day.count() == t.register_log.distinct().where(F.col("business_date") == day).count()
+    import os
+    assert any(n.startswith("business_date=") for n in os.listdir(f"{target}/register_log"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,12 +86,14 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def bulk_load(tables: Mapping[str, DataFrame], target: str, truncate_first: bool = True,
-              order: tuple[str, ...] = PARENTS_FIRST) -> DataFrame:
+              order: tuple[str, ...] = PARENTS_FIRST,
+              partition_by: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Write every table to ``{target}/{name}``, parents before children.
 
     With ``truncate_first`` each target holds exactly the input afterwards;
     otherwise rows are appended.  Returns table_name and rows_written (the
     raw input rows, counted from the Parquet footers where possible).
+    ``partition_by`` names, per table, columns to lay the target out by.
     """
     spark = next(iter(tables.values())).sparkSession
     mode = "overwrite" if truncate_first else "append"
@@ -100,13 +102,17 @@ def bulk_load(tables: Mapping[str, DataFrame], target: str, truncate_first: bool
         if name not in tables:
             continue
         df = tables[name]
-        df.write.mode(mode).parquet(f"{target}/{name}")
+        writer = df.write.mode(mode)
+        if partition_by and name in partition_by:
+            writer = writer.partitionBy(*partition_by[name])
+        writer.parquet(f"{target}/{name}")
         counts.append((name, df.count()))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
 def ingest(tables: Mapping[str, DataFrame], target: str,
-           order: tuple[str, ...] = PARENTS_FIRST) -> DataFrame:
+           order: tuple[str, ...] = PARENTS_FIRST,
+           partition_by: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Nightly ingest of the raw feeds into clean tables under ``target``.
 
     Per table: drop identical repeated rows, flag distinct rows that break a
@@ -114,7 +120,8 @@ def ingest(tables: Mapping[str, DataFrame], target: str,
     staging folder (cutting the lineage), then write the clean rows to
     ``{target}/{name}`` and every (row, rule) of the quarantined ones to
     ``{target}/quarantine/{name}``.  Targets are replaced, so a rerun on the
-    same input writes the same tables.
+    same input writes the same tables.  ``partition_by`` names, per table,
+    columns to lay the clean table out by (e.g. register_log by business_date).
     """
     spark = next(iter(tables.values())).sparkSession
     stats = []
@@ -122,7 +129,7 @@ def ingest(tables: Mapping[str, DataFrame], target: str,
         raw = tables[name]
         staged = write_table(flag_rows(tables, name), f"{target}/_staging/{name}")
         clean = staged.where(F.size("_rules") == 0).drop("_rules")
-        write_table(clean, f"{target}/{name}")
+        write_table(clean, f"{target}/{name}", partition_by=(partition_by or {}).get(name))
         quarantine = staged.where(F.size("_rules") > 0).select(
             *raw.columns, F.lit(name).alias("table_name"), F.explode("_rules").alias("rule"),
             F.col(raw.columns[0]).cast("string").alias("key"))

@@ -8,7 +8,6 @@ cluster that setting must point at storage every executor can reach.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,20 +23,13 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and Spark runs in
-    local mode (tests, a laptop), a fresh folder is taken and registered; on a
-    cluster an unset value is an error, because a machine-local folder would
-    not survive the loss of an executor.
+    Read from ``spark.checkpoint.dir``; when that is unset, a folder in the
+    session's warehouse (``spark.sql.warehouse.dir``) is used and registered.
+    Both settings name storage that every executor reaches.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage")
-        root = tempfile.mkdtemp(prefix="tillbook-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_runs"
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -6,10 +6,12 @@ circle by k, gives coordinate k of the signature.  Documents that agree on a
 whole band of coordinates are candidates, and a link is kept only when the full
 sets reach the wanted Jaccard similarity.
 
-Equal sets are one node from the start.  A bucket of similar sets is never
-expanded into pairs: every member is first compared with one hub, and only
-members that are still in different components meet again, against more hubs
-each time, until no bucket has two components left that have not been compared.
+Equal sets are one node from the start, and a bucket of similar sets is never
+expanded into pairs.  Every set is first compared with the least member of its
+buckets, which joins the bulk of a group.  Buckets that then still hold
+several components are cut into blocks, and a task compares the signatures of
+two blocks; only pairs of different components whose signatures come near the
+similarity go on to the exact comparison.
 
 Rows with null or blank text link with nothing.  Repeated rows are copies of
 each other; a null id never becomes a component's id unless all are null.
@@ -21,17 +23,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bloom
 from tillbook.llm.links import components
 from tillbook.llm.tables import read, stored
-from tillbook.llm.words import mix, shingles, slices, words
+from tillbook.llm.words import buffer, mix, shingles, slices, words
 
 BANDS = 32
 ROWS = 4
 SIMILARITY = 75
+# Signature coordinates kept for estimates, a byte each.  Their estimate is off by
+# less than SLACK (4.5 standard deviations) but for a few pairs in a million.
+COORDINATES = 512
+SLACK = 0.086
+BLOCK = 256
 
 
 def _permute(x: np.ndarray, out: np.ndarray, spare: np.ndarray, by: tuple[int, int]) -> np.ndarray:
@@ -77,18 +85,21 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, bounds, ids = distinct_sets(piece.column("text"))
         sizes = np.diff(bounds)
         full = sizes > 0
-        bands = np.zeros((0, BANDS), np.uint64)
+        bands, signature = np.zeros((0, BANDS), np.uint64), np.zeros((0, COORDINATES), np.uint32)
         if full.any():
-            coordinates = signatures(values, bounds[:-1][full], BANDS * ROWS).astype(np.uint64)
+            signature = signatures(values, bounds[:-1][full], COORDINATES)
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (full.sum(), BANDS))
             for k in range(ROWS):
-                bands = mix(bands * np.uint64(0x100000001B3) + coordinates[:, k::ROWS])
+                bands = mix(bands * np.uint64(0x100000001B3) + signature[:, k:BANDS * ROWS:ROWS])
+        kept = pa.Array.from_buffers(pa.binary(), len(full), [None, pa.py_buffer(
+            np.concatenate([[0], np.cumsum(np.where(full, COORDINATES, 0))]).astype(np.int32)),
+            pa.py_buffer(signature.astype(np.uint8))])
         lists = pa.ListArray.from_arrays(
             np.concatenate([[0], np.cumsum(np.where(full, BANDS, 0))]).astype(np.int32),
             pa.array(bands.reshape(-1).view(np.int64)))
         yield pa.record_batch([piece.column("doc_id"), piece.column("text_key"), pa.array(sizes),
-                               pa.array(ids.view(np.int64), mask=~full), lists],
-                              ["doc_id", "text_key", "n_shingles", "set_id", "bands"])
+                               pa.array(ids.view(np.int64), mask=~full), lists, kept],
+                              ["doc_id", "text_key", "n_shingles", "set_id", "bands", "signature"])
 
 
 def _sets_of(members: np.ndarray):
@@ -114,9 +125,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _comparable(similarity: int):
-    """Sets whose sizes alone rule out the similarity are not compared."""
-    return 100 * F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
+def _similar(similarity: int):
+    """Arrow function comparing two blocks of signatures, giving the pairs worth an exact look."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = (similarity / 100 - SLACK) * COORDINATES
+        for batch in batches:
+            found = [np.empty((0, 2), np.int64)]
+            sides = []
+            for name in ("x", "y"):
+                rows = batch.column(name)
+                flat = rows.flatten()
+                sides.append((np.concatenate([[0], np.cumsum(pc.list_value_length(rows).to_numpy())]),
+                              flat.field("set_id").to_numpy(), flat.field("n").to_numpy(),
+                              flat.field("component").to_numpy(),
+                              buffer(flat.field("signature"))[0].reshape(-1, COORDINATES)))
+            (xs, x_id, x_n, x_in, x_sign), (ys, y_id, y_n, y_in, y_sign) = sides
+            for row in range(batch.num_rows):
+                y = slice(ys[row], ys[row + 1])
+                for i in range(xs[row], xs[row + 1]):
+                    fits = (y_in[y] != x_in[i]) & (100 * np.minimum(y_n[y], x_n[i])
+                                                   >= similarity * np.maximum(y_n[y], x_n[i]))
+                    at = np.flatnonzero(fits) + ys[row]
+                    at = at[np.count_nonzero(y_sign[at] == x_sign[i], axis=1) >= least]
+                    found.append(np.column_stack([np.maximum(y_id[at], x_id[i]), np.minimum(y_id[at], x_id[i])]))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+    return compare
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of blocks (x, y) of each band's members; a block holds about BLOCK of them."""
+    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = stored(members.join(sizes, "band").groupBy(
+        "band", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct("set_id", "n", "component", "signature")).alias("x")), "minhash")
+    other = blocks.select("band", F.col("block").alias("other"), F.col("x").alias("y"))
+    return blocks.join(other, "band").where("block <= other").select("x", "y")
 
 
 def set_components(docs: DataFrame, signed: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -130,29 +174,27 @@ def set_components(docs: DataFrame, signed: DataFrame, similarity: int = SIMILAR
         _sets_of(bloom.build(members.select("set_id").distinct())),
         "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "minhash")
 
-    first = members.groupBy("set_id").agg(F.min("hub").alias("b")).where("set_id <> b")
-    links = stored(_confirmed(first.withColumnRenamed("set_id", "a"), full, similarity), "minhash")
-    members, hubs = members.drop("hub"), 1
-    while True:
-        found = components(links)
-        open_rows = members.join(found.withColumnRenamed("node", "set_id"), "set_id", "left") \
-            .withColumn("component", F.coalesce("component", "set_id"))
-        mixed = open_rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .where("low < high").select("band")
-        open_rows = stored(open_rows.join(mixed, "band"), "minhash")
-        if open_rows.isEmpty():
-            return found
-        ranked = Window.partitionBy("band").orderBy("set_id")
-        chosen = open_rows.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= hubs) \
-            .select("band", F.col("set_id").alias("hub"), F.col("n").alias("hub_n"),
-                    F.col("component").alias("hub_component"))
-        pairs = open_rows.join(chosen, "band") \
-            .where((F.col("component") != F.col("hub_component")) & _comparable(similarity)) \
-            .select(F.greatest("set_id", "hub").alias("a"), F.least("set_id", "hub").alias("b")).distinct()
-        links = stored(links.union(_confirmed(pairs, full, similarity)), "minhash")
-        members = open_rows.join(chosen.select("band", F.col("hub").alias("set_id")), ["band", "set_id"],
-                                 "left_anti").select("band", "set_id", "n")
-        hubs *= 8
+    first = members.groupBy(F.col("set_id").alias("a")).agg(F.min("hub").alias("b")).where("a <> b")
+    links = stored(_confirmed(first, full, similarity), "minhash")
+    members = stored(_undecided(members, components(links)), "minhash")
+    hubs = members.where(F.col("component") != F.col("hub.component")) \
+        .where(100 * F.least("n", "hub.n") >= similarity * F.greatest("n", "hub.n")) \
+        .select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct()
+    links = stored(links.union(_confirmed(hubs, full, similarity)), "minhash")
+    rest = _undecided(members, components(links)).join(sets.select("set_id", "signature"), "set_id")
+    pairs = _block_pairs(rest).mapInArrow(_similar(similarity), "a long, b long").distinct()
+    return components(links.union(_confirmed(pairs, full, similarity)))
+
+
+def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of bands that hold several components, with their band's least member as hub."""
+    placed = members.select("band", "set_id", "n") \
+        .join(found.withColumnRenamed("node", "set_id"), "set_id", "left") \
+        .withColumn("component", F.coalesce("component", "set_id"))
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.min(F.struct("set_id", "n", "component")).alias("hub")).where("low < high")
+    return placed.join(mixed.select("band", "hub"), "band")
 
 
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -164,9 +206,10 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = stored(docs.mapInArrow(
-        _sign, "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>"), "minhash")
+        _sign, "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>, "
+               "signature binary"), "minhash")
     found = set_components(docs, signed, similarity)
-    rows = signed.drop("bands").join(found.withColumnRenamed("node", "set_id"), "set_id", "left") \
+    rows = signed.drop("bands", "signature").join(found.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("group", F.coalesce("component", "set_id"))
     least = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
     return rows.join(least, "group", "left").select(

@@ -49,8 +49,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
 
 
 def buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string array and the n + 1 offsets of its texts (null: no bytes)."""
-    texts = pc.fill_null(texts.cast(pa.string()), "")
+    """All bytes of a string or binary array and the n + 1 offsets of its texts (null: no bytes)."""
+    if texts.null_count:
+        texts = pc.fill_null(texts, "")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     offsets = offsets.astype(np.int64)
     data = texts.buffers()[2]

@@ -99,6 +99,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(raw + (ends - starts).astype(np.uint64))
 
 
+def rolling(sums: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` bytes; its high bits are the better ones."""
+    n = max(0, len(sums) - size)
+    return (sums[size:] - sums[:n]) * _DOWN.upto(len(sums))[:n]
+
+
 def words(texts: pa.Array) -> Words:
     """Hashes and byte spans of the white-space separated words of each text."""
     data, offsets = buffer(texts)

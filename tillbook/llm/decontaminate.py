@@ -2,8 +2,10 @@
 
 The index keeps the positions of terms in the training texts.  For each phrase
 of the benchmark the lists of its rarest terms are shifted by their place in
-the phrase and intersected; what is left is confirmed on all terms.  A phrase
-with a term that no document has is dropped before any list is read.
+the phrase and intersected; what is left is confirmed word for word.  A phrase
+with a term that no document has is dropped before any list is read.  Terms are
+words in capitals, which Spark maps fast and letter by letter, so equal words
+always have equal terms.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII;
 ASCII capitals are lower-cased.  Null texts have no words.  Documents with equal
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.tables import read, stored
 
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+GAPS_IN_CAPITALS = r"[\x00-\x2F\x3A-\x40\x5B-\x7F]+"
 WINDOW = 10
 RAREST = 3
 
@@ -30,14 +33,26 @@ def words(text: str) -> Column:
     return F.array_remove(F.split(F.translate(F.col(text), ascii_uppercase, ascii_lowercase), GAPS), "")
 
 
+def terms(text: str) -> Column:
+    """The terms of a text column, one for each word."""
+    return F.array_remove(F.split(F.upper(text), GAPS_IN_CAPITALS), "")
+
+
 def phrases(items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(item_id, phrase, size, terms): every run of ``window`` words; shorter items are one phrase."""
+    """(item_id, phrase, size, words): every run of ``window`` words; shorter items are one phrase."""
     found = items.select("item_id", words("text").alias("w")).where(F.size("w") > 0)
     last = F.greatest(F.size("w") - window + 1, F.lit(1))
     runs = found.select("item_id", "w", F.explode(F.sequence(F.lit(1), last)).alias("at")) \
-        .select("item_id", F.slice("w", F.col("at"), window).alias("terms"))
-    return runs.select("item_id", F.xxhash64("terms").alias("phrase"), F.size("terms").alias("size"),
-                       "terms").distinct()
+        .select("item_id", F.slice("w", F.col("at"), window).alias("words"))
+    return runs.select("item_id", F.xxhash64("words").alias("phrase"), F.size("words").alias("size"),
+                       "words").distinct()
+
+
+def phrase_words(found: DataFrame) -> DataFrame:
+    """(phrase, size, offset, word, term) of a table of phrases."""
+    return found.dropDuplicates(["phrase"]) \
+        .select("phrase", "size", F.posexplode("words").alias("offset", "word")) \
+        .withColumn("term", F.upper("word"))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -45,21 +60,21 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text_key", F.xxhash64("text"))
 
 
-def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """(term, text_key, pos) of the given terms in all texts."""
-    return (docs.select("text_key", F.posexplode(words("text")).alias("pos", "term"))
-            .join(terms, "term", "left_semi"))
+def postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(term, text_key, pos) of the terms in ``wanted`` in all texts."""
+    return (docs.select("text_key", F.posexplode(terms("text")).alias("pos", "term"))
+            .join(stored(wanted.select("term").distinct(), "terms"), "term", "left_semi"))
 
 
-def rarest_terms(docs: DataFrame, terms: DataFrame, keep: int = RAREST) -> DataFrame:
-    """The ``keep`` rarest terms of each phrase that can occur, from its terms (phrase, size, offset, term).
+def rarest_terms(docs: DataFrame, parts: DataFrame, keep: int = RAREST) -> DataFrame:
+    """The ``keep`` rarest terms of each phrase that can occur, from its ``phrase_words``.
 
     How often a term occurs is counted over all documents.
     """
-    vocabulary = stored(terms.select("term").distinct(), "terms")
-    counts = docs.select(F.explode(words("text")).alias("term")).join(vocabulary, "term", "left_semi") \
+    vocabulary = stored(parts.select("term").distinct(), "terms")
+    counts = docs.select(F.explode(terms("text")).alias("term")).join(vocabulary, "term", "left_semi") \
         .groupBy("term").count()
-    known = terms.join(stored(counts, "terms"), "term")
+    known = parts.join(stored(counts, "terms"), "term")
     per_phrase = Window.partitionBy("phrase")
     return (known.withColumn("known", F.count("*").over(per_phrase))
             .withColumn("rank", F.row_number().over(per_phrase.orderBy("count", "offset")))
@@ -72,10 +87,9 @@ def occurrences(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     ``docs`` has text_key and text, ``found`` is a table of phrases.
     """
-    terms = stored(found.dropDuplicates(["phrase"]).select(
-        "phrase", "size", F.posexplode("terms").alias("offset", "term")), "phrases")
-    rare = stored(rarest_terms(docs, terms), "phrases")
-    index = stored(postings(docs, rare.select("term").distinct()), "postings")
+    parts = stored(phrase_words(found), "phrases")
+    rare = stored(rarest_terms(docs, parts), "phrases")
+    index = stored(postings(docs, rare), "postings")
     starts = (index.join(rare, "term").where("pos >= offset")
               .groupBy("text_key", "phrase", "size", "wanted", (F.col("pos") - F.col("offset")).alias("start"))
               .agg(F.count_distinct("offset").alias("n")).where("n = wanted")
@@ -83,10 +97,10 @@ def occurrences(docs: DataFrame, found: DataFrame) -> DataFrame:
     starts = stored(starts, "phrases")
     texts = docs.join(stored(starts.select("text_key").distinct(), "phrases"), "text_key", "left_semi") \
         .dropDuplicates(["text_key"])
-    tokens = texts.select("text_key", F.posexplode(words("text")).alias("pos", "term"))
-    expected = starts.join(terms.drop("size"), "phrase") \
+    tokens = texts.select("text_key", F.posexplode(words("text")).alias("pos", "word"))
+    expected = starts.join(parts.drop("size", "term"), "phrase") \
         .withColumn("pos", F.col("start") + F.col("offset"))
-    return (expected.join(tokens, ["text_key", "pos", "term"])
+    return (expected.join(tokens, ["text_key", "pos", "word"])
             .groupBy("text_key", "phrase", "size", "start").count()
             .where("count = size").drop("count"))
 
@@ -98,12 +112,10 @@ def near_matches(docs: DataFrame, items: DataFrame, within: int = 2 * WINDOW) ->
     most half of that after the word numbered ``near``.
     """
     docs, found = keyed(docs.select("text")), stored(phrases(items), "phrases")
-    terms = found.dropDuplicates(["phrase"]).select(
-        "phrase", "size", F.posexplode("terms").alias("offset", "term"))
-    rare = stored(rarest_terms(docs, stored(terms, "phrases")), "phrases")
+    rare = stored(rarest_terms(docs, stored(phrase_words(found), "phrases")), "phrases")
     step = within // 2
     first = F.greatest(F.floor(F.col("pos") / step) - 1, F.lit(0))
-    index = postings(docs, rare.select("term").distinct()).select(
+    index = postings(docs, rare).select(
         "term", "text_key", F.explode(F.sequence(first, F.floor(F.col("pos") / step))).alias("part"))
     together = index.join(rare, "term").groupBy("text_key", "phrase", "part", "wanted") \
         .agg(F.count_distinct("offset").alias("n")).where("n = wanted")
@@ -128,7 +140,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     hits = stored(contamination(docs, read(spark, data_dir, "benchmark")), "contamination")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     items = F.coalesce("item_ids", F.array().cast("array<string>"))
-    counted = docs.select("doc_id", "text_key", F.coalesce(F.size(words("text")), F.lit(0)).alias("n"))
+    counted = docs.select("doc_id", "text_key", F.coalesce(F.size(terms("text")), F.lit(0)).alias("n"))
     return counted.join(hits, "text_key", "left").select(
         "doc_id", F.greatest("n", F.lit(0)).cast("long").alias("n_words"), n_hit.alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),

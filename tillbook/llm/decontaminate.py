@@ -25,7 +25,7 @@ from tillbook.llm.tables import read, stored
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GAPS_IN_CAPITALS = r"[\x00-\x2F\x3A-\x40\x5B-\x7F]+"
 WINDOW = 10
-RAREST = 3
+RAREST = 2
 
 
 def words(text: str) -> Column:
@@ -69,7 +69,8 @@ def postings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def rarest_terms(docs: DataFrame, parts: DataFrame, keep: int = RAREST) -> DataFrame:
     """The ``keep`` rarest terms of each phrase that can occur, from its ``phrase_words``.
 
-    How often a term occurs is counted over all documents.
+    How often a term occurs is counted over all documents.  ``bit`` marks a term
+    among those of its phrase, and ``wanted`` has the bits of all of them.
     """
     vocabulary = stored(parts.select("term").distinct(), "terms")
     counts = docs.select(F.explode(terms("text")).alias("term")).join(vocabulary, "term", "left_semi") \
@@ -79,7 +80,8 @@ def rarest_terms(docs: DataFrame, parts: DataFrame, keep: int = RAREST) -> DataF
     return (known.withColumn("known", F.count("*").over(per_phrase))
             .withColumn("rank", F.row_number().over(per_phrase.orderBy("count", "offset")))
             .where((F.col("known") == F.col("size")) & (F.col("rank") <= keep))
-            .select("phrase", "size", "offset", "term", F.least("size", F.lit(keep)).alias("wanted")))
+            .select("phrase", "size", "offset", "term", F.expr("shiftleft(1, rank - 1)").alias("bit"),
+                    F.expr(f"shiftleft(1, least(size, {keep})) - 1").alias("wanted")))
 
 
 def occurrences(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def occurrences(docs: DataFrame, found: DataFrame) -> DataFrame:
     index = stored(postings(docs, rare), "postings")
     starts = (index.join(rare, "term").where("pos >= offset")
               .groupBy("text_key", "phrase", "size", "wanted", (F.col("pos") - F.col("offset")).alias("start"))
-              .agg(F.count_distinct("offset").alias("n")).where("n = wanted")
+              .agg(F.bit_or("bit").alias("n")).where("n = wanted")
               .select("text_key", "phrase", "size", "start"))
     starts = stored(starts, "phrases")
     texts = docs.join(stored(starts.select("text_key").distinct(), "phrases"), "text_key", "left_semi") \
@@ -118,7 +120,7 @@ def near_matches(docs: DataFrame, items: DataFrame, within: int = 2 * WINDOW) ->
     index = postings(docs, rare).select(
         "term", "text_key", F.explode(F.sequence(first, F.floor(F.col("pos") / step))).alias("part"))
     together = index.join(rare, "term").groupBy("text_key", "phrase", "part", "wanted") \
-        .agg(F.count_distinct("offset").alias("n")).where("n = wanted")
+        .agg(F.bit_or("bit").alias("n")).where("n = wanted")
     return together.join(found, "phrase").select("item_id", "text_key", (F.col("part") * step).alias("near")).distinct()
 
 

@@ -37,8 +37,8 @@ ROWS = 4
 SIMILARITY = 75
 # Signature coordinates kept for estimates, a byte each.  Their estimate is off by
 # less than SLACK (4.5 standard deviations) but for a few pairs in a million.
-COORDINATES = 512
-SLACK = 0.086
+COORDINATES = 1024
+SLACK = 0.061
 BLOCK = 256
 
 

@@ -66,7 +66,7 @@ def time_range_predicates(column: str, start: dt.date, end: dt.date, parts: int)
 
 def hash_predicates(column: str, parts: int) -> list[str]:
     """WHERE clauses that split rows into ``parts`` buckets of a hash of ``column``."""
-    return [f"abs(hashtext({column}::text)) % {parts} = {i}" for i in range(parts)]
+    return [f"abs(hashtext({column}::text)::bigint) % {parts} = {i}" for i in range(parts)]
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:

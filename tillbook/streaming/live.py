@@ -12,6 +12,7 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -169,8 +170,10 @@ class StreamPoster:
         try:
             commits = self.spark.read.parquet(f"{self.root}/commits")
             done = commits.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        except Exception:  # no commit yet
-            done = None
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            done = None  # no commit yet
         if done is None:
             return dict(self.initial)
         tables = dict(self.initial)
@@ -182,10 +185,14 @@ class StreamPoster:
         base = f"{self.root}/batch_id={batch_id}"
         incoming = write_table(batch, f"{base}/incoming")
         tables = self._tables_before(batch_id)
+        if tables["tickets"] is not self.initial["tickets"]:  # each ticket has one outcome
+            judged = self.spark.read.parquet(f"{self.root}/outcome").where(F.col("batch_id") < batch_id)
+            incoming = incoming.join(judged.select("order_id"), "order_id", "left_anti")
         lines = self.lines.join(incoming.select("order_id").distinct(), "order_id", "left_semi")
         res = post_orders(tables, incoming, lines, f"{base}/work", self.as_of)
         for name in self.TABLES:
             write_table(res[name], f"{base}/{name}")
+        write_table(res["header_details"], f"{base}/header_details")
         write_table(res["outcome"], f"{self.root}/outcome/batch_id={batch_id}")
         self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")) \
             .write.mode("overwrite").parquet(f"{self.root}/commits/batch={batch_id}")

@@ -23,7 +23,7 @@ def test_time_ranges_cover_everything_once():
 
 def test_hash_buckets():
     assert hash_predicates("id", 3) == [
-        "abs(hashtext(id::text)::bigint) % 3 = 0", "abs(hashtext(id::text)) % 3 = 1",
+        "abs(hashtext(id::text)::bigint) % 3 = 0", "abs(hashtext(id::text)::bigint) % 3 = 1",
         "abs(hashtext(id::text)::bigint) % 3 = 2"]
 
 

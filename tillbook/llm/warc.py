@@ -103,10 +103,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     # A piece belongs to the last real record that starts at or before it.
     owner = F.last(F.when(F.col("real"), F.col("start")), ignorenulls=True).over(in_file)
     owned = starts.join(real, ["file", "start"], "left").withColumn("record", owner) \
-        .select("file", "split", "place", "start", "record").where("record IS NOT NULL")
-    pieces = _segments(spark, path).join(stored(owned, "warc"), ["file", "split", "place"])
-    alone = Window.partitionBy("file", "record")
-    return pieces.withColumn("parts", F.count("*").over(alone)).transform(_joined)
+        .select("file", "split", "place", "start", "record").where("record IS NOT NULL") \
+        .withColumn("parts", F.count("*").over(Window.partitionBy("file", "record")))
+    return _joined(_segments(spark, path).join(stored(owned, "warc"), ["file", "split", "place"]))
 
 
 def _joined(pieces: DataFrame) -> DataFrame:

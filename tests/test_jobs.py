@@ -7,8 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tillbook.operators import loading, quality, register
-from tillbook.plans import analytics, orders, quality as quality_jobs, register as register_jobs
+from tillbook.operators import customers, inventory, loading, quality, register
+from tillbook.plans import analytics, inventory as inventory_jobs, orders, quality as quality_jobs, register as register_jobs
 from tillbook.sources import Tables
 
 
@@ -186,3 +186,32 @@ def test_ingest_can_partition_facts_by_date(spark, sf001):
     assert one_day.count() == t.register_log.distinct().where(F.col("business_date") == day).count()
     import os
     assert any(n.startswith("business_date=") for n in os.listdir(f"{target}/register_log"))
+
+
+def test_usage_log_grows_only_by_new_sales(spark, sf0001):
+    path = f"{_fresh()}/log"
+    t = Tables(spark, sf0001)
+    usage = inventory.explode_usage(t.tickets, t.ticket_lines, t.recipes, t.menu_links)
+    early = t.ticket_lines.where("line_no = 1")
+    empty = inventory_jobs.inventory_usage_log(spark, sf0001, f"{_fresh()}/log").limit(0).withColumn("line_id", F.lit(""))
+    inventory.new_usage(empty, t.tickets, early, t.recipes, t.menu_links).write.parquet(path)
+    stored = {r.usage_id for r in spark.read.parquet(path).collect()}
+    for _ in range(2):
+        log = inventory_jobs.inventory_usage_log(spark, sf0001, path)
+        ids = [r.usage_id for r in log.collect()]
+        assert len(ids) == len(set(ids)) == usage.count() and stored < set(ids)
+        columns = log.columns[1:]
+        assert log.select(columns).exceptAll(usage.select(columns)).count() == 0
+    assert inventory_jobs.inventory_usage(spark, sf0001, path).collect() == \
+        inventory_jobs.inventory_usage(spark, sf0001).collect()
+
+
+def test_merging_accounts_again_merges_nothing(spark, sf001):
+    out = _fresh()
+    merged = orders.merge_patron_accounts(spark, sf001, out_dir=out)
+    patrons, tickets = spark.read.parquet(f"{out}/patrons"), spark.read.parquet(f"{out}/tickets")
+    assert merged.agg(F.sum("accounts")).first()[0] == Tables(spark, sf001).patrons.count() > patrons.count()
+    kept = customers.kept_accounts(patrons)
+    assert kept.where("customer_id <> kept_id").count() == 0
+    again = customers.merge_accounts(patrons, tickets, kept).drop("accounts")
+    assert again.exceptAll(merged.drop("accounts")).count() == 0

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions import lines_once, tickets_once, top1, utc_date
+from tillbook.functions import lines_once, tickets_once, top1, utc_date, uuid_from
 
 DEFAULT_NAME = "Inventory Item"
 
@@ -113,22 +113,44 @@ def bill_of_materials(recipes: DataFrame, links: DataFrame) -> DataFrame:
 
 def explode_usage(tickets: DataFrame, lines: DataFrame, recipes: DataFrame,
                   links: DataFrame) -> DataFrame:
+    """Stock consumption rows of every sold line, as ``usage_of`` gives them."""
+    return usage_of(tickets, lines, bill_of_materials(recipes, links))
+
+
+def usage_of(tickets: DataFrame, lines: DataFrame, bill: DataFrame) -> DataFrame:
     """Stock consumption rows of every sold line.
 
     quantity_used = max(1, quantity * max(1, per_sale)).  Lines with a null
     item id, or whose ticket is unknown, drop out.  ``tickets`` may be any
     subset of tickets (for example one date range): only their lines are used.
+    Further columns of the bill of materials are kept.
     """
     t = tickets_once(tickets).select("order_id", "order_ts")
     sold = (lines_once(lines).where(F.col("item_id").isNotNull())
             .select(F.col("id").alias("line_id"), "order_id", "item_id", "quantity")
             .join(t, "order_id"))
     used = F.greatest(F.lit(1), F.col("quantity") * F.greatest(F.lit(1), F.col("per_sale")))
-    return (sold.join(bill_of_materials(recipes, links), "item_id")
+    more = [c for c in bill.columns if c not in ("item_id", "inventory_id", "per_sale")]
+    return (sold.join(bill, "item_id")
             .select("line_id", "order_id", F.col("item_id").alias("menu_item_id"),
                     "inventory_id", F.col("order_ts").alias("usage_time"),
                     utc_date("order_ts").alias("business_date"),
-                    used.cast("int").alias("quantity_used")))
+                    used.cast("int").alias("quantity_used"), *more))
+
+
+def new_usage(log: DataFrame, tickets: DataFrame, lines: DataFrame, recipes: DataFrame,
+              links: DataFrame) -> DataFrame:
+    """Usage rows, with ids, of the lines that the usage log doesn't hold yet.
+
+    Rows of the bill that repeat a unit are numbered, so that each of them has
+    its own id on every run.
+    """
+    same = Window.partitionBy("item_id", "inventory_id").orderBy("per_sale")
+    bill = bill_of_materials(recipes, links).withColumn("bill_row", F.row_number().over(same))
+    fresh = lines.join(log.select(F.col("line_id").alias("id")), "id", "left_anti").select(*lines.columns)
+    return usage_of(tickets, fresh, bill).select(
+        uuid_from("line_id", "inventory_id", "bill_row").alias("usage_id"), "line_id", "usage_time", "business_date",
+        "order_id", "menu_item_id", "inventory_id", "quantity_used")
 
 
 def tickets_between(tickets: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:

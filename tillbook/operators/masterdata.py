@@ -297,7 +297,7 @@ def add_seasonal_items(menu: DataFrame, info: DataFrame, specs: DataFrame, as_of
               .where(F.length("token") > 0))
     # a name's seq for "first spelling wins": spec order, then position in the list
     names = tokens.select(F.col("token").alias("name"),
-                          (F.col("seq") * 100000 + F.col("pos")).alias("seq")).distinct()
+                          F.struct("seq", "pos").alias("seq")).distinct()
     resolved = resolve_ingredients(info, names)
     new_stock, new_info = create_units(resolved, as_of, start_quantity, min_quantity)
     per_token = tokens.join(resolved.select(F.col("name").alias("token"), "inventory_id",

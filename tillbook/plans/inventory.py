@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.operators import inventory
 from tillbook.plans.analytics import HISTORY_END, HISTORY_START, open_tables
@@ -86,8 +87,31 @@ def _usage_by_name(spark: SparkSession, data_dir: str, start=HISTORY_START, end=
     return inventory.inventory_usage(usage, t.stock_info)
 
 
-def inventory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _usage_by_name(spark, data_dir)
+def inventory_usage(spark: SparkSession, data_dir: str, usage_log: str | None = None) -> DataFrame:
+    """Usage per display name, from the stored log in the folder ``usage_log`` if given."""
+    if usage_log is None:
+        return _usage_by_name(spark, data_dir)
+    t = open_tables(spark, data_dir)
+    logged = spark.read.parquet(usage_log).where(F.col("business_date").between(HISTORY_START, HISTORY_END))
+    return inventory.inventory_usage(logged, t.stock_info)
+
+
+_LOG_COLUMNS = ("usage_id string, line_id string, usage_time timestamp, business_date date, order_id string, "
+                "menu_item_id string, inventory_id string, quantity_used int")
+
+
+def inventory_usage_log(spark: SparkSession, data_dir: str, usage_log: str | None = None) -> DataFrame:
+    """Append the usage of new sales to the stored log and return the whole log.
+
+    A line is logged once, so running again adds nothing and later recipes leave
+    stored rows alone.  A line's rows are written by one task, into one file.
+    """
+    t = open_tables(spark, data_dir)
+    path = usage_log or new_run_dir(spark, "inventory_usage_log")
+    spark.createDataFrame([], _LOG_COLUMNS).write.mode("ignore").parquet(path)
+    log = spark.read.schema(_LOG_COLUMNS).parquet(path)
+    write_table(inventory.new_usage(log, t.tickets, t.ticket_lines, t.recipes, t.menu_links), path, "append")
+    return spark.read.schema(_LOG_COLUMNS).parquet(path).drop("line_id")
 
 
 INVENTORY_USAGE_CHART_SQL = f"""

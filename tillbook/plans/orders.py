@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import orders
+from tillbook.operators import customers, orders
 from tillbook.plans.analytics import open_tables
 from tillbook.session import new_run_dir
 from tillbook.sources.sinks import write_table
@@ -149,3 +149,43 @@ def consolidated_line_load(spark: SparkSession, data_dir: str,
     result = orders.consolidated_line_load(t.ticket_lines, t.tickets, t.menu)
     write_table(result["quarantine"], f"{out}/quarantine")
     return write_table(result["lines"], f"{out}/ticket_lines")
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = f"""
+WITH b AS (SELECT order_id, item_id FROM ({CONSOLIDATED_LINE_LOAD_SQL})),
+n AS (SELECT item_id, COUNT(*) AS n FROM b GROUP BY 1)
+SELECT x.item_id AS item_a, y.item_id AS item_b, CAST(COUNT(*) AS BIGINT) AS baskets_both,
+       any_value(a.n) AS baskets_a, any_value(c.n) AS baskets_b,
+       COUNT(*)::DOUBLE * (SELECT COUNT(DISTINCT order_id) FROM b) / (any_value(a.n)::DOUBLE * any_value(c.n)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.item_id < y.item_id
+JOIN n a ON a.item_id = x.item_id JOIN n c ON c.item_id = y.item_id GROUP BY 1, 2
+"""
+
+
+def items_bought_together(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pairs of menu items on one ticket, for combos and suggestions at the till."""
+    return customers.bought_together(consolidated_line_load(spark, data_dir, out_dir).select("order_id", "item_id"))
+
+
+MERGE_PATRON_ACCOUNTS_SQL = r"""
+WITH p AS (SELECT *, NULLIF(lower(regexp_replace(email, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), '') AS person
+           FROM patrons),
+k AS (SELECT *, CASE WHEN person IS NULL THEN customer_id
+                     ELSE min(customer_id) OVER (PARTITION BY person) END AS kept_id FROM p),
+t AS (SELECT customer_id, COUNT(*) AS n, SUM(total_price) AS spent
+      FROM (SELECT DISTINCT ON (order_id) * FROM tickets) GROUP BY 1)
+SELECT kept_id AS customer_id, CAST(COUNT(*) AS BIGINT) AS accounts, arg_min(phone_number, k.customer_id) AS phone_number,
+       CAST(COALESCE(SUM(n), 0) AS BIGINT) AS tickets, CAST(COALESCE(floor(SUM(spent)), 0) AS BIGINT) AS points
+FROM k LEFT JOIN t ON t.customer_id = k.customer_id GROUP BY 1
+"""
+
+
+def merge_patron_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the accounts of one email; write the patrons, tickets and map from old to kept ids."""
+    t = open_tables(spark, data_dir)
+    out = out_dir or new_run_dir(spark, "merge_patron_accounts")
+    kept = write_table(customers.kept_accounts(t.patrons), f"{out}/account_map")
+    merged = write_table(customers.merge_accounts(t.patrons, t.tickets, kept), f"{out}/merged")
+    write_table(customers.merged_patrons(t.patrons, merged), f"{out}/patrons")
+    write_table(customers.move_tickets(t.tickets, kept), f"{out}/tickets")
+    return merged

@@ -167,3 +167,28 @@ def reopen_days(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     write_table(result["day_closes"], f"{out}/day_closes")
     write_table(result["register_log"], f"{out}/register_log")
     return rebuilt
+
+
+STAFF_REGISTER_REVIEW_SQL = f"""
+WITH l AS (SELECT order_id, SUM(quantity * unit_price) AS subtotal
+           FROM (SELECT DISTINCT ON (id) * FROM ticket_lines) GROUP BY 1),
+e AS (SELECT order_id, SUM(amount) FILTER (WHERE activity_type = 'RETURN') AS returned,
+             SUM(amount) FILTER (WHERE activity_type = 'VOID') AS voided FROM {_EVENTS_ONCE} GROUP BY 1),
+t AS (SELECT COALESCE(s.employee_id, 'UNASSIGNED') AS employee_id, t.order_id, t.total_price
+      FROM (SELECT DISTINCT ON (order_id) * FROM tickets) t LEFT JOIN staff s USING (employee_id)),
+who AS (SELECT employee_id, name FROM staff
+        UNION ALL SELECT DISTINCT employee_id, NULL FROM t WHERE employee_id = 'UNASSIGNED')
+SELECT who.employee_id, who.name, CAST(COUNT(t.order_id) AS BIGINT) AS tickets,
+       CAST(COALESCE(SUM(total_price), 0) AS DECIMAL(22,2)) AS sales,
+       CAST(COALESCE(SUM(returned), 0) AS DECIMAL(22,2)) AS returned,
+       CAST(COALESCE(SUM(voided), 0) AS DECIMAL(22,2)) AS voided,
+       CAST(COUNT(*) FILTER (WHERE total_price < COALESCE(subtotal, 0)) AS BIGINT) AS undercharged
+FROM who LEFT JOIN t USING (employee_id) LEFT JOIN l USING (order_id) LEFT JOIN e USING (order_id)
+GROUP BY 1, 2
+"""
+
+
+def staff_register_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales beside returns, voids and undercharged tickets per employee, to find till mistakes."""
+    t = open_tables(spark, data_dir)
+    return register.staff_review(t.staff, t.tickets, t.ticket_lines, t.register_log)

@@ -103,15 +103,21 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     # A piece belongs to the last real record that starts at or before it.
     owner = F.last(F.when(F.col("real"), F.col("start")), ignorenulls=True).over(in_file)
     owned = starts.join(real, ["file", "start"], "left").withColumn("record", owner) \
-        .select("file", "split", "place", "start", "record").where("record IS NOT NULL") \
+        .select("file", "split", "place", "start", "record") \
         .withColumn("parts", F.count("*").over(Window.partitionBy("file", "record")))
-    return _joined(_segments(spark, path).join(stored(owned, "warc"), ["file", "split", "place"]))
+    parts = stored(owned.where("record IS NULL OR parts > 1").drop("parts"), "warc")
+    return _joined(_segments(spark, path), parts)
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
-    """Records from their pieces, with the magic lines between them put back."""
-    whole = pieces.where("parts = 1").select("value")
-    split = pieces.where("parts > 1").groupBy("file", "record").agg(
+def _joined(pieces: DataFrame, parts: DataFrame) -> DataFrame:
+    """Records from their pieces, with the magic lines between them put back.
+
+    ``parts`` names the pieces that aren't a record by themselves.  They are few,
+    so whole records needn't be shuffled to find them.
+    """
+    at = ["file", "split", "place"]
+    whole = pieces.join(parts.select(at), at, "left_anti").select("value")
+    split = pieces.join(parts.where("record IS NOT NULL"), at).groupBy("file", "record").agg(
         F.sort_array(F.collect_list(F.struct("start", "value"))).alias("found")) \
         .select(F.array_join(F.col("found.value"), MAGIC).alias("value"))
     head = F.octet_length(F.substring_index("value", "\r\n\r\n", 1))

@@ -72,9 +72,10 @@ def test_stream_posting_posts_each_ticket_once(spark, sf0001):
     assert outcome.select("batch_id").distinct().count() == PARTS
     posted = outcome.where(F.col("status") == "POSTED")
     assert posted.count() == posted.select("order_id").distinct().count() > 0
-    last = outcome.agg(F.max("batch_id")).first()[0]
-    tickets = spark.read.parquet(f"{out}/posted/batch_id={last}/tickets")
+    tickets = spark.read.parquet(f"{out}/posted/tickets")
     assert tickets.count() == tickets.select("order_id").distinct().count() == posted.count()
+    # a batch holds its own tickets only
+    assert tickets.join(posted, ["order_id", "batch_id"], "left_anti").count() == 0
 
 
 def test_streams_on_odd_rows(spark, odd_dir):
@@ -108,8 +109,7 @@ def test_stream_posting_keeps_the_whole_usage_log(spark, sf0001):
     _land(sf0001, "tickets", landing, 0, PARTS)
     outcome = jobs.stream_post_orders(spark, sf0001, out_dir=out, feeds={"tickets": landing},
                                       max_files_per_trigger=2)
-    last = outcome.agg(F.max("batch_id")).first()[0]
-    usage = spark.read.parquet(f"{out}/posted/batch_id={last}/usage")
+    usage = spark.read.parquet(f"{out}/posted/usage")
     posted = outcome.where(F.col("status") == "POSTED").select("order_id")
     assert usage.select("order_id").distinct().count() <= posted.count()
     assert usage.join(posted, "order_id", "left_anti").count() == 0

@@ -131,8 +131,9 @@ def stream_post_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Post arriving tickets continuously against the stock left by earlier ones.
 
-    Returns the outcome (order_id, status) of every ticket seen.  The tables
-    after each micro-batch are under ``{out_dir}/posted/batch_id=N``.
+    Returns the outcome (order_id, status, batch_id) of every ticket seen.  Posted
+    rows are added under ``{out_dir}/posted/{table}``; stock and master data after
+    each micro-batch are under ``{out_dir}/posted/batch_id=N``.
     """
     use_utc(spark)
     out = out_dir or new_run_dir(spark, "stream_post_orders")

@@ -149,14 +149,17 @@ def stock_alert_updates(usage: DataFrame, units: DataFrame,
 class StreamPoster:
     """``foreachBatch`` handler that posts each micro-batch of tickets.
 
-    The store's tables after batch N are written under ``{root}/batch_id=N``
-    and batch N starts from the newest committed batch before it (or from
+    Headers, lines, events and usage only grow, so batch N adds its own rows
+    under ``{root}/{table}/batch_id=N``; the full table is what ``initial``
+    holds plus all batches.  Stock and master data are small and change in
+    place: they are written whole under ``{root}/batch_id=N``, and batch N
+    starts from those of the newest committed batch before it (or from
     ``initial``).  A replayed batch overwrites its own folders, so replays
     never post twice.  Commits are recorded in ``{root}/commits``.
     """
 
-    TABLES = ("tickets", "ticket_lines", "register_log", "stock_units", "menu", "stock_info",
-              "staff", "patrons", "usage")
+    APPENDED = ("tickets", "ticket_lines", "register_log", "usage", "header_details", "outcome")
+    REPLACED = ("stock_units", "menu", "stock_info", "staff", "patrons")
 
     def __init__(self, spark: SparkSession, initial: dict[str, DataFrame], lines: DataFrame,
                  root: str, as_of: dt.date):
@@ -166,33 +169,36 @@ class StreamPoster:
         self.root = root.rstrip("/")
         self.as_of = as_of
 
-    def _tables_before(self, batch_id: int) -> dict[str, DataFrame]:
+    def _last_commit(self, batch_id: int) -> int | None:
+        """The newest batch committed before ``batch_id``."""
         try:
             commits = self.spark.read.parquet(f"{self.root}/commits")
-            done = commits.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            return commits.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
-            done = None  # no commit yet
-        if done is None:
-            return dict(self.initial)
-        tables = dict(self.initial)
-        for name in self.TABLES:
-            tables[name] = self.spark.read.parquet(f"{self.root}/batch_id={done}/{name}")
-        return tables
+            return None  # no commit yet
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         base = f"{self.root}/batch_id={batch_id}"
-        incoming = write_table(batch, f"{base}/incoming")
-        tables = self._tables_before(batch_id)
-        if tables["tickets"] is not self.initial["tickets"]:  # each ticket has one outcome
+        incoming = write_table(batch, f"{base}/incoming") \
+            .join(self.initial["tickets"].select("order_id"), "order_id", "left_anti")
+        tables = dict(self.initial)
+        # known tickets are taken out of the batch here, so posting needs no earlier rows
+        for name in ("tickets", "ticket_lines", "register_log"):
+            tables[name] = self.initial[name].limit(0)
+        done = self._last_commit(batch_id)
+        if done is not None:
+            for name in self.REPLACED:
+                tables[name] = self.spark.read.parquet(f"{self.root}/batch_id={done}/{name}")
+            # each ticket has one outcome
             judged = self.spark.read.parquet(f"{self.root}/outcome").where(F.col("batch_id") < batch_id)
             incoming = incoming.join(judged.select("order_id"), "order_id", "left_anti")
         lines = self.lines.join(incoming.select("order_id").distinct(), "order_id", "left_semi")
         res = post_orders(tables, incoming, lines, f"{base}/work", self.as_of)
-        for name in self.TABLES:
+        for name in self.REPLACED:
             write_table(res[name], f"{base}/{name}")
-        write_table(res["header_details"], f"{base}/header_details")
-        write_table(res["outcome"], f"{self.root}/outcome/batch_id={batch_id}")
+        for name in self.APPENDED:
+            write_table(res[name], f"{self.root}/{name}/batch_id={batch_id}")
         self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")) \
             .write.mode("overwrite").parquet(f"{self.root}/commits/batch={batch_id}")

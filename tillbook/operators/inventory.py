@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import lines_once, tickets_once, top1, utc_date, uuid_from
@@ -129,13 +129,31 @@ def usage_of(tickets: DataFrame, lines: DataFrame, bill: DataFrame) -> DataFrame
     sold = (lines_once(lines).where(F.col("item_id").isNotNull())
             .select(F.col("id").alias("line_id"), "order_id", "item_id", "quantity")
             .join(t, "order_id"))
-    used = F.greatest(F.lit(1), F.col("quantity") * F.greatest(F.lit(1), F.col("per_sale")))
     more = [c for c in bill.columns if c not in ("item_id", "inventory_id", "per_sale")]
     return (sold.join(bill, "item_id")
             .select("line_id", "order_id", F.col("item_id").alias("menu_item_id"),
                     "inventory_id", F.col("order_ts").alias("usage_time"),
                     utc_date("order_ts").alias("business_date"),
-                    used.cast("int").alias("quantity_used"), *more))
+                    _quantity_used().alias("quantity_used"), *more))
+
+
+def _quantity_used() -> Column:
+    """What one line takes of a unit in its item's bill of materials."""
+    return F.greatest(F.lit(1), F.col("quantity") * F.greatest(F.lit(1), F.col("per_sale"))).cast("int")
+
+
+def usage_totals(tickets: DataFrame, lines: DataFrame, recipes: DataFrame,
+                 links: DataFrame) -> DataFrame:
+    """Consumption (inventory_id, quantity_used) for jobs that only sum it per unit.
+
+    A line's usage depends on its item and quantity alone, so lines are counted
+    by those first and recipes expand the few counts instead of every line.
+    """
+    sold = (lines_once(lines).where(F.col("item_id").isNotNull())
+            .join(tickets.select("order_id"), "order_id", "left_semi")
+            .groupBy("item_id", "quantity").agg(F.count("*").alias("n_lines")))
+    return sold.join(bill_of_materials(recipes, links), "item_id").select(
+        "inventory_id", (F.col("n_lines") * _quantity_used()).alias("quantity_used"))
 
 
 def new_usage(log: DataFrame, tickets: DataFrame, lines: DataFrame, recipes: DataFrame,

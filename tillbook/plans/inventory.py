@@ -79,11 +79,11 @@ INVENTORY_USAGE_SQL = f"SELECT * FROM {_USAGE_BY_NAME} ORDER BY used_total DESC,
 def _usage_by_name(spark: SparkSession, data_dir: str, start=HISTORY_START, end=HISTORY_END):
     t = open_tables(spark, data_dir)
     if start is None or end is None:
-        usage = inventory.explode_usage(t.tickets.limit(0), t.ticket_lines, t.recipes,
-                                        t.menu_links)
+        usage = inventory.usage_totals(t.tickets.limit(0), t.ticket_lines, t.recipes,
+                                       t.menu_links)
     else:
-        usage = inventory.explode_usage(inventory.tickets_between(t.tickets, start, end),
-                                        t.ticket_lines, t.recipes, t.menu_links)
+        usage = inventory.usage_totals(inventory.tickets_between(t.tickets, start, end),
+                                       t.ticket_lines, t.recipes, t.menu_links)
     return inventory.inventory_usage(usage, t.stock_info)
 
 
@@ -156,13 +156,13 @@ _DEPLETED = f"""(
 DEPLETE_STOCK_SQL = f"SELECT * FROM {_DEPLETED}"
 
 
-def _usage(t):
-    return inventory.explode_usage(t.tickets, t.ticket_lines, t.recipes, t.menu_links)
+def _usage_totals(t):
+    return inventory.usage_totals(t.tickets, t.ticket_lines, t.recipes, t.menu_links)
 
 
 def deplete_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return inventory.deplete_stock(t.stock_units, _usage(t))
+    return inventory.deplete_stock(t.stock_units, _usage_totals(t))
 
 
 RESTOCK_AFTER_SALES_SQL = f"""
@@ -175,7 +175,7 @@ WHERE i.min_quantity IS NOT NULL AND d.quantity < i.min_quantity
 
 def restock_after_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     t = open_tables(spark, data_dir)
-    return inventory.restock_after_sales(t.stock_units, t.stock_info, _usage(t))
+    return inventory.restock_after_sales(t.stock_units, t.stock_info, _usage_totals(t))
 
 
 STOCK_VIEW_SQL = "SELECT inventory_id, quantity, last_restocked, last_quantity FROM stock_units"
@@ -230,7 +230,8 @@ def auto_delist(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     t = open_tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "auto_delist")
-    hits = inventory.first_crossings(_usage(t), t.stock_units, t.stock_info, t.menu_links)
+    usage = inventory.explode_usage(t.tickets, t.ticket_lines, t.recipes, t.menu_links)
+    hits = inventory.first_crossings(usage, t.stock_units, t.stock_info, t.menu_links)
     hits = write_table(hits, f"{out}/crossings")
     write_table(inventory.deactivate_items(t.menu, hits), f"{out}/menu")
     write_table(inventory.clear_on_menu(t.stock_info, hits), f"{out}/stock_info")

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 
-from tillbook.llm.token_counts import LONGEST, count_tokens
+import numpy as np
+
+from tillbook.llm import token_counts
+from tillbook.llm.token_counts import count_tokens
 
 SCORES = {b"a": -3.0, b"b": -3.5, b"ab": -4.0, b" a": -4.0, b"abab": -9.0, b" ": -2.0, b"\n": -2.0,
-          b"ba": -5.0, "é".encode(): -4.0, b"12": -3.0}
+          b"ba": -5.0, "é".encode(): -4.0, b"12": -3.0, "漢".encode(): -4.0, "字漢".encode(): -6.0, b"-" * 70: -9.0}
 
 
 def best_split(word: bytes) -> int:
@@ -28,7 +31,7 @@ def split(text: str) -> list[bytes]:
             runs[-1] += part
         else:
             runs.append(part)
-    return [r[i:i + LONGEST] for r in runs for i in range(0, len(r), LONGEST)]
+    return runs
 
 
 def test_counts_equal_a_plain_programme(spark):
@@ -42,6 +45,20 @@ def test_counts_equal_a_plain_programme(spark):
         assert rows[i].n_tokens == sum(map(best_split, words)), text
 
 
+def test_long_runs_are_scored_whole(spark, monkeypatch):
+    texts = ["漢字" * 40, "b" + "ab" * 100, "-" * 150, " " * 200 + "ab", "ab" * 32 + "é"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in count_tokens(docs, SCORES).collect():
+        words = split(texts[r.doc_id])
+        assert (r.n_pre_tokens, r.n_tokens) == (len(words), sum(map(best_split, words))), texts[r.doc_id]
+    # Steps far shorter than the run, and than the longest piece, change nothing.
+    monkeypatch.setattr(token_counts, "STEP", 7)
+    pieces = token_counts.Pieces(SCORES)
+    for run in (t.encode() for t in texts[:3]):
+        sums = token_counts.prefix_sums(np.frombuffer(run, np.uint8))
+        assert token_counts.count_in_long(sums, 0, len(run), pieces) == best_split(run)
+
+
 def test_no_rows_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, n_tokens string")
     assert count_tokens(docs, SCORES).count() == 0

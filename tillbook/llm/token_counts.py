@@ -8,8 +8,9 @@ token count; a text's count is the sum over its pre-tokens.  The trie is filled
 level by level with numpy, all nodes of a depth at once.
 
 A pre-token is a run of letters (all bytes beyond ASCII count as such), digits,
-signs or white space; a space before a word belongs to the word.  Runs are cut
-after LONGEST bytes.  Null and empty texts have no tokens.  A byte that no piece
+signs or white space; a space before a word belongs to the word.  Those of more
+than LONGEST bytes would make the trie deep for few of them, so each is scored by
+itself from its start to its end.  Null and empty texts have no tokens.  A byte that no piece
 covers is a token of its own, at the price of the rarest piece.  Of equally good
 ways the one with fewer tokens counts.
 """
@@ -30,6 +31,8 @@ from tillbook.llm.words import buffer, prefix_sums, slices, span_hashes
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 LONGEST = 64
+# Bytes of a long pre-token whose pieces are looked up at once.
+STEP = 1 << 16
 SLICE_BYTES = 4 << 20
 
 # Kinds of bytes: 0 signs, 1 letters, 2 digits, 3 white space.
@@ -53,7 +56,7 @@ class Pieces:
     SLOTS = 18
 
     def __init__(self, scores: dict[bytes, float]):
-        pieces = [p for p in scores if 0 < len(p) <= LONGEST]
+        pieces = [p for p in scores if p]
         ends = np.cumsum([0, *map(len, pieces)])
         hashes = span_hashes(prefix_sums(np.frombuffer(b"".join(pieces), np.uint8)), ends[:-1], ends[1:])
         values = np.array([scores[p] for p in pieces])
@@ -90,11 +93,7 @@ def pre_tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     last = last[(data[last] == 32) & (last > 0)]
     begins[last] = kind[last - 1] != 3
     starts = np.flatnonzero(begins)
-    starts = np.union1d(starts, texts)
-    sizes = np.diff(np.append(starts, len(data)))
-    parts = -(-sizes // LONGEST)
-    within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    return np.repeat(starts, parts) + within * LONGEST
+    return np.union1d(starts, texts)
 
 
 def count_pieces(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pieces: Pieces) -> np.ndarray:
@@ -127,6 +126,36 @@ def count_pieces(sums: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pieces
     return counts
 
 
+def count_in_long(sums: np.ndarray, start: int, size: int, pieces: Pieces) -> int:
+    """The number of pieces in the best split of one pre-token of any length.
+
+    Only the scores that a piece can still reach are carried from step to step.
+    """
+    ahead = pieces.lengths[-1]
+    best, used = [0.0], [0]
+    for step in range(0, size, STEP):
+        n = min(STEP, size - step)
+        best += [-math.inf] * (n + ahead + 1 - len(best))
+        used += [0] * (n + ahead + 1 - len(used))
+        found = []
+        for length in pieces.lengths:
+            at = np.arange(min(n, size - step - length + 1))
+            begins = start + step + at
+            scores = pieces.scores(span_hashes(sums, begins, begins + length))
+            if length == 1:
+                scores = np.maximum(scores, pieces.unknown)
+            at = at[scores > -np.inf]
+            found.append((at, at + length, scores[at]))
+        begins, ends, scores = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(begins, kind="stable")
+        for b, e, score in zip(begins[order].tolist(), ends[order].tolist(), scores[order].tolist(), strict=True):
+            now, fewer = best[b] + score, used[b] + 1
+            if now > best[e] or now == best[e] and fewer < used[e]:
+                best[e], used[e] = now, fewer
+        best, used = best[n:], used[n:]
+    return used[0]
+
+
 def _count(scores: dict[bytes, float]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(scores)
@@ -136,7 +165,11 @@ def _count(scores: dict[bytes, float]):
             sizes = np.diff(np.append(starts, len(data)))
             sums = prefix_sums(data)
             _, first, at = np.unique(span_hashes(sums, starts, starts + sizes), return_index=True, return_inverse=True)
-            counts = count_pieces(sums, starts[first], sizes[first], pieces)[at]
+            counts = np.zeros(len(first), np.int64)
+            short = sizes[first] <= LONGEST
+            counts[short] = count_pieces(sums, starts[first[short]], sizes[first[short]], pieces)
+            counts[~short] = [count_in_long(sums, starts[k], sizes[k], pieces) for k in first[~short]]
+            counts = counts[at]
             total = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
             bounds = np.searchsorted(starts, offsets)
             yield pa.record_batch([piece.column("doc_id"), pa.array(np.diff(bounds)), pa.array(np.diff(total[bounds]))],

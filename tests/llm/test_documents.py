@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tillbook.llm import bpe, decontaminate, language, minhash, passages, suffixes
 
@@ -134,6 +135,14 @@ def test_languages_and_mixtures(spark):
     assert {r.lang_pred for r in language.predict(asked, nothing).collect()} == {"und"}
 
 
+def test_texts_without_any_label_stay(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_known(unlabelled)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted([*range(4, 14), 9])
+    assert kept.where("doc_id IS NULL").count() == 1
+
+
 def test_repeated_bytes_go(docs):
     rows = docs.collect()
     seen: dict[bytes, int] = {}

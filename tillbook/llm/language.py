@@ -150,5 +150,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language can't be told."""
-    return predict(docs, learn_from_documents(docs)).where("lang_pred <> 'und'").select(*docs.columns)
+    """``docs`` without the rows whose language can't be told.
+
+    Where no labels name a language, every text with a letter stays.
+    """
+    model = learn_from_documents(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return predict(docs, model).where("lang_pred <> 'und'").select(*docs.columns)

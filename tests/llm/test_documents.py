@@ -73,6 +73,18 @@ def test_repeated_passages(docs):
     assert left[11] == texts()[11] and left[12] == texts()[12] and 0 in left
 
 
+def test_passages_hidden_by_a_common_line(spark):
+    """Two texts share two lines, each of which also stands alone in many other texts."""
+    for trial in range(4):
+        one, two = prose(100 + trial, 35), prose(200 + trial, 35)
+        rows = [" ".join(prose(1000 * trial + k, 40) + line + prose(1000 * trial + 500 + k, 40))
+                for k, line in enumerate([one, two] * 20 + [one + two] * 2)]
+        table = spark.createDataFrame([(r,) for r in rows], "text string")
+        found = {r.text_key for r in passages.repeated_spans(decontaminate.keyed(table)).collect()}
+        wanted = {r.text_key for r in decontaminate.keyed(table.where(F.col("text").isin(rows[-2:]))).collect()}
+        assert found == wanted
+
+
 def minhash_keyed(docs):
     return decontaminate.keyed(docs.select("text"))
 

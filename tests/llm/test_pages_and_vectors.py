@@ -24,6 +24,22 @@ def test_archives_round_trip_with_records_inside_payloads(spark, tmp_path):
     assert warc.read_archives(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_archives_may_be_split_anew_between_scans(spark, tmp_path):
+    html = [RECORD * 40, RECORD, "x" * 900 + RECORD, "", "WARC/1.1\r\n" * 3] * 8
+    pages = spark.createDataFrame([(i, "u", f"{h}{i}" if h else h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    warc.write(pages.coalesce(2), f"{tmp_path}/archives")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "3000")
+        records = warc.read_archives(spark, f"{tmp_path}/archives")
+    finally:
+        spark.conf.set(size, before)
+    found = {r.record_id: bytes(r.payload).decode() for r in records.collect()}
+    assert found == {f"<urn:page:{i}>": f"{h}{i}" if h else h for i, h in enumerate(html)}
+    assert records.count() == len(html)
+
+
 def test_longest_entry_wins(spark):
     listed = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en", "allow"), ("a.net", "/en", "block"),
                                     ("b.net", "/x/", "allow")], "host string, path string, verdict string")

@@ -55,10 +55,13 @@ def write(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z") -> No
 
 
 def _segments(spark: SparkSession, path: str) -> DataFrame:
-    """What stands between magic lines, by file, split and place in the split."""
+    """What stands between magic lines and its digest, by file, split and place in the split.
+
+    Split and place hold for one scan only: the next may cut the files elsewhere.
+    """
     found = spark.read.option("lineSep", MAGIC).text(path)
     return found.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-                        F.monotonically_increasing_id().alias("place"), "value")
+                        F.monotonically_increasing_id().alias("place"), F.unhex(F.sha1("value")).alias("key"), "value")
 
 
 def _header(name: str) -> Column:
@@ -94,7 +97,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     # The piece before a file's first magic line is empty and has no magic line of its own.
     head = F.octet_length(F.substring_index("value", "\r\n\r\n", 1)) + len(MAGIC) + 4
     places = stored(_segments(spark, path).select(
-        "file", "split", "place", length.alias("length"),
+        "file", "split", "place", "key", length.alias("length"),
         (head + _header("Content-Length").try_cast("long") + 4).alias("size")), "warc")
     starts = places.withColumn("start", F.sum("length").over(in_file) - F.col("length"))
     starts = stored(starts.withColumn("next", F.col("start") + F.col("size")), "warc")
@@ -102,22 +105,24 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         "file", "start", F.lit(True).alias("real"))
     # A piece belongs to the last real record that starts at or before it.
     owner = F.last(F.when(F.col("real"), F.col("start")), ignorenulls=True).over(in_file)
-    owned = starts.join(real, ["file", "start"], "left").withColumn("record", owner) \
-        .select("file", "split", "place", "start", "record") \
-        .withColumn("parts", F.count("*").over(Window.partitionBy("file", "record")))
-    parts = stored(owned.where("record IS NULL OR parts > 1").drop("parts"), "warc")
-    return _joined(_segments(spark, path), parts)
+    owned = stored(starts.join(real, ["file", "start"], "left").withColumn("record", owner)
+                   .select("file", "start", "key", "record")
+                   .withColumn("parts", F.count("*").over(Window.partitionBy("file", "record"))), "warc")
+    return _joined(_segments(spark, path).select("key", "value"), owned)
 
 
-def _joined(pieces: DataFrame, parts: DataFrame) -> DataFrame:
+def _joined(pieces: DataFrame, owned: DataFrame) -> DataFrame:
     """Records from their pieces, with the magic lines between them put back.
 
-    ``parts`` names the pieces that aren't a record by themselves.  They are few,
-    so whole records needn't be shuffled to find them.
+    ``owned`` tells the record of each piece and the number of its parts.  Pieces
+    that aren't a record by themselves are found by digest, along with any whole
+    record of the same bytes.  They are few, so other records needn't be shuffled.
     """
-    at = ["file", "split", "place"]
-    whole = pieces.join(parts.select(at), at, "left_anti").select("value")
-    split = pieces.join(parts.where("record IS NOT NULL"), at).groupBy("file", "record").agg(
+    keys = stored(owned.where("record IS NULL OR parts > 1").select("key").distinct(), "warc")
+    whole = pieces.join(keys, "key", "left_anti").select("value")
+    values = pieces.join(keys, "key", "left_semi").dropDuplicates(["key"])
+    parts = owned.where("record IS NOT NULL").join(keys, "key", "left_semi")
+    split = parts.join(values, "key").groupBy("file", "record").agg(
         F.sort_array(F.collect_list(F.struct("start", "value"))).alias("found")) \
         .select(F.array_join(F.col("found.value"), MAGIC).alias("value"))
     head = F.octet_length(F.substring_index("value", "\r\n\r\n", 1))

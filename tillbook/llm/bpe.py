@@ -3,10 +3,11 @@
 A rolling hash cuts texts into chunks at places chosen by their content, so a
 passage copied into another document falls into the same chunks there.  A chunk
 is encoded once per task and its ids are reused.  The text around each chunk
-join is encoded again, from the last settled boundary on the left to the first
-one on the right: between a visible ASCII character and white space no token
-can reach across, so the parts agree there with the encoding of the whole text.
-Where a chunk has no settled boundary, the re-encoded stretch grows over it.
+join is a part of its own, from the last settled boundary on the left to the
+first one on the right: between a visible ASCII character and white space no
+token can reach across, so each part is encoded once and all ids together are
+those of the whole text.  Where a chunk has no settled boundary, the part around
+the join grows over it.
 
 A null text counts as empty.  Encoded ids are kept as little-endian unsigned
 32-bit numbers in one binary value per text.

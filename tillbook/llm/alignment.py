@@ -28,7 +28,7 @@ from tillbook.llm import bpe, pieces
 from tillbook.llm.tables import read, stored
 from tillbook.llm.words import buffer, slices
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: A pair of ids with more than one in so many of all links in documents is frequent; there can't be more such pairs.
 FREQUENT = 1 << 16
 LINKS = "array<struct<a: int, b: int, n: int>>"
@@ -84,13 +84,13 @@ class Words:
 
         a = _tokens(a_ids, a_bounds, a_lengths, self.whole, "a")
         b = _tokens(b_ids, b_bounds, b_lengths, self.whole, "b")
-        common = a.join(b, ["word", "end"], join_type="inner").sort_by("a_at")
+        common = a.join(b, ["word", "end"], join_type="inner", use_threads=False).sort_by("a_at")
         # A group reaches to the next common end; the end of a word is always one.
         a_last, b_last = common["a_at"].to_numpy(), common["b_at"].to_numpy()
         self.groups = np.searchsorted(common["word"].to_numpy(), np.arange(len(words) + 1))
         a = a.append_column("group", pa.array(np.searchsorted(a_last, np.arange(len(a)))))
         b = b.append_column("group", pa.array(np.searchsorted(b_last, np.arange(len(b)))))
-        links = a.select(["word", "group", "a"]).join(b.select(["group", "b"]), "group", join_type="inner")
+        links = a.select(["word", "group", "a"]).join(b.select(["group", "b"]), "group", join_type="inner", use_threads=False)
         links = links.sort_by("word")
         self.links = np.searchsorted(links["word"].to_numpy(), np.arange(len(words) + 1))
         self.pairs = links["a"].to_numpy().astype(np.int64) << 32 | links["b"].to_numpy()

@@ -60,7 +60,7 @@ def test_update_items_latest_seq_wins_and_unknown_ids_do_nothing(spark, store):
          (2, "i3", "Lemonade", "Limited", D("3.50"), False),
          (3, "nope", "Ghost", "X", D("1.00"), True)],
         "seq int, item_id string, name string, category string, price decimal(10,2), is_active boolean")
-    out = {r.item_id: r for r in masterdata.update_items(store["menu"], changes).collect()}
+    out = {r.item_id: r for r in masterdata.update_items(store["menu"], changes)["menu"].collect()}
     assert len(out) == 3 and "nope" not in out
     assert (out["i3"].category, out["i3"].price, out["i3"].is_active) == ("Limited", D("3.50"), False)
     assert out["i1"].price == D("4.00")
@@ -143,7 +143,7 @@ def test_employees_json_is_escaped_and_replaced_whole(spark, store):
     assert added["N"] == '{"role":"","active":false}'
     changes = spark.createDataFrame([(1, "e2", None, "Barista", False), (2, "e2", "Bo", "Cashier", True)],
                                     "seq int, employee_id string, name string, role string, active boolean")
-    out = {r.employee_id: r for r in masterdata.update_employees(store["staff"], changes).collect()}
+    out = {r.employee_id: r for r in masterdata.update_employees(store["staff"], changes)["staff"].collect()}
     assert (out["e2"].name, out["e2"].work_history) == ("Bo", '{"role":"Cashier","active":true}')
     roster = {r.employee_id: (r.role, r.active) for r in masterdata.employee_roster(store["staff"]).collect()}
     assert roster == {"e1": ("Cashier", True), "e2": ("Lead", False), "e3": (None, True)}
@@ -169,3 +169,53 @@ def test_rekey_changes_every_reference(spark, store):
     assert {r.table_name: r.rows_changed for r in res["changed"].collect()} == {
         "menu": 1, "menu_links": 2, "recipes": 0, "ticket_lines": 0}
     assert res["menu_links"].where(F.col("item_id") == "i2").count() == 0
+
+
+def reasons(result) -> set[tuple[str, str]]:
+    return {(r.key, r.reason) for r in result["rejected"].collect()}
+
+
+def test_new_items_that_break_a_rule_are_refused(spark, store):
+    new = spark.createDataFrame(
+        [("n1", "Plum", "Tea", D("4.00")), ("n1", "Quince", "Tea", D("4.00")), ("n1", "Apple", "Tea", D("-4.00")),
+         ("i1", "Taken", "Tea", D("4.00")), ("n2", "Debt", "Tea", D("-0.01")), ("n3", None, "Tea", None),
+         (None, "No id", "Tea", D("1.00"))], "item_id string, name string, category string, price decimal(10,2)")
+    res = masterdata.add_items(store["menu"], new)
+    assert {(r.item_id, r.name) for r in res["menu"].collect()} - {("i1", "Milk Tea"), ("i2", "Taro"), ("i3", "Lemonade")} \
+        == {("n1", "Plum")}
+    assert reasons(res) == {("n1", "menu.item_id unique"), ("n1", "menu.price >= 0"), ("i1", "menu.item_id unique"),
+                            ("n2", "menu.price >= 0"), ("n3", "menu.name not null"), ("n3", "menu.price not null"),
+                            (None, "menu.item_id not null")}
+
+
+def test_a_refused_change_leaves_the_one_before_it(spark, store):
+    changes = spark.createDataFrame(
+        [(1, "i3", "Lemonade", "Seasonal", D("3.25"), True), (2, "i3", "Lemonade", "Limited", D("-1.00"), False)],
+        "seq int, item_id string, name string, category string, price decimal(10,2), is_active boolean")
+    res = masterdata.update_items(store["menu"], changes)
+    assert res["menu"].where("item_id = 'i3'").first().price == D("3.25")
+    assert reasons(res) == {("i3", "menu.price >= 0")}
+
+
+def test_stock_changes_that_break_a_rule_are_refused(spark, store):
+    new = spark.createDataFrame([(1, "Mint", None, 5, 1), (2, "Rose", None, -5, 1), (3, None, None, 5, -1)],
+                                "seq bigint, display_name string, unit string, quantity int, min_quantity int")
+    res = masterdata.add_stock(store["stock_units"], store["stock_info"], new, AS_OF)
+    assert [r.display_name for r in res["added"].collect()] == ["Mint"]
+    assert reasons(res) == {("2", "stock_units.quantity >= 0"), ("3", "stock_info.display_name not null"),
+                            ("3", "stock_info.min_quantity >= 0")}
+    counts = spark.createDataFrame([(1, "s1", 7, None, None, -3), (2, "s1", -7, None, None, None), (1, "s3", 4, "Syrup", "ml", -1)],
+                                   "seq int, inventory_id string, quantity int, name string, unit string, min_quantity int")
+    res = masterdata.update_stock(store["stock_units"], store["stock_info"], counts, AS_OF)
+    assert {(r.inventory_id, r.quantity) for r in res["counted"].collect()} == {("s1", 7)}
+    assert reasons(res) == {("s1", "stock_units.quantity >= 0"), ("s3", "stock_info.min_quantity >= 0")}
+
+
+def test_listing_and_staff_changes_that_break_a_rule_are_refused(spark, store):
+    req = spark.createDataFrame([(1, "s2", D("-4.50")), (1, "s4", D("4.50"))], "seq int, inventory_id string, price decimal(10,2)")
+    res = masterdata.list_on_menu(store["menu"], store["menu_links"], store["recipes"], store["stock_units"],
+                                  store["stock_info"], req)
+    assert [r.inventory_id for r in res["outcome"].collect()] == ["s4"]
+    assert reasons(res) == {("s2", "menu.price >= 0")}
+    staff = spark.createDataFrame([(1, None, "Lead", True)], "seq bigint, name string, role string, active boolean")
+    assert reasons(masterdata.add_employees(store["staff"], staff, AS_OF)) == {("1", "staff.name not null")}

@@ -5,7 +5,9 @@ merged into an immutable dimension, producing new versions of the affected
 tables.  When a batch changes one key twice the highest ``seq`` wins, and
 changes to unknown keys do nothing.  Deletes follow the schema's foreign-key
 rules: rows that something still refers to are refused (restrict), and
-dependent rows go with their parent (cascade).
+dependent rows go with their parent (cascade).  Changes that would break a rule
+of the schema are left out and returned as ``rejected`` (key, reason); a refused
+change doesn't hide an earlier one of the same key.
 
 New ids are UUID-shaped digests of the natural key of the request, so a
 rerun or a retried task produces the same ids.
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import is_blank_text, java_trim, top1, uuid_from
+from tillbook.operators.constraints import mark_faults, mark_taken, split
 from tillbook.operators.inventory import clear_on_menu, deactivate_items, inventory_listing
 
 # Customisation of a newly added menu item.
@@ -66,56 +69,73 @@ def work_history(role: Column, active: Column) -> Column:
 
 def add_employees(staff: DataFrame, new: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
     """Append employees (seq, name, role, active) starting on ``as_of``."""
+    new, rejected = split(mark_faults(new, "staff", ["name"]), "seq")
     rows = new.select(
         uuid_from(F.lit("employee"), F.col("seq"), F.col("name")).alias("employee_id"),
         "name", F.lit(as_of).cast("date").alias("start_date"),
         work_history(F.col("role"), F.col("active")).alias("work_history"))
-    return {"added": rows, "staff": staff.unionByName(rows)}
+    return {"added": rows, "staff": staff.unionByName(rows), "rejected": rejected}
 
 
-def update_employees(staff: DataFrame, changes: DataFrame) -> DataFrame:
+def update_employees(staff: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
     """Overwrite name and the whole work-history document by id; highest seq wins.
 
     A null name in a change keeps the stored name; the document is replaced
     as a whole, so keys other than role and active are dropped.
     """
-    c = _latest(changes, "employee_id").select(
+    named = changes.join(staff.select("employee_id", F.col("name").alias("_stored")), "employee_id")
+    kept, rejected = split(mark_faults(named.withColumn("name", F.coalesce("name", "_stored")), "staff", ["name"]),
+                           "employee_id")
+    c = _latest(kept, "employee_id").select(
         "employee_id", F.col("name").alias("_name"),
         work_history(F.col("role"), F.col("active")).alias("_doc"), F.lit(True).alias("_hit"))
     hit = F.col("_hit").isNotNull()
-    return (staff.join(c, "employee_id", "left")
-            .select("employee_id",
-                    F.when(hit, F.coalesce("_name", "name")).otherwise(F.col("name")).alias("name"),
-                    "start_date",
-                    F.when(hit, F.col("_doc")).otherwise(F.col("work_history")).alias("work_history")))
+    merged = (staff.join(c, "employee_id", "left")
+              .select("employee_id", F.when(hit, F.col("_name")).otherwise(F.col("name")).alias("name"),
+                      "start_date",
+                      F.when(hit, F.col("_doc")).otherwise(F.col("work_history")).alias("work_history")))
+    return {"staff": merged, "rejected": rejected}
 
 
 # --------------------------------------------------------------------------
 # Menu items
 
 
-def add_items(menu: DataFrame, new: DataFrame) -> DataFrame:
-    """Append items (item_id, name, category, price) active, with the default customisation."""
-    rows = new.select(
+def item_rows(new: DataFrame) -> DataFrame:
+    """Menu rows of new items (item_id, name, category, price): active, with the default customisation."""
+    return new.select(
         "item_id", "name", "category", F.col("price").cast("decimal(10,2)").alias("price"),
         F.lit(True).alias("is_active"), F.lit(DEFAULT_MILK).alias("milk"),
         F.lit(DEFAULT_ICE).cast("smallint").alias("ice"),
         F.lit(DEFAULT_SUGAR).cast("float").alias("sugar"),
         F.array().cast("array<string>").alias("toppings"))
-    return menu.unionByName(rows)
 
 
-def update_items(menu: DataFrame, changes: DataFrame) -> DataFrame:
+def add_items(menu: DataFrame, new: DataFrame) -> dict[str, DataFrame]:
+    """Append items (item_id, name, category, price) with ``item_rows``.
+
+    An id that the menu has already is refused; of new items with equal ids the
+    first by name, category and price is taken.
+    """
+    marked = mark_faults(new, "menu", ["item_id", "name", "category", "price"])
+    marked = mark_taken(marked, "menu", menu, "item_id", [F.col(c) for c in ("name", "category", "price")])
+    kept, rejected = split(marked, "item_id")
+    return {"menu": menu.unionByName(item_rows(kept)), "rejected": rejected}
+
+
+def update_items(menu: DataFrame, changes: DataFrame) -> dict[str, DataFrame]:
     """Merge (seq, item_id, name, category, price, is_active) into the menu by id."""
-    c = _latest(changes, "item_id").select(
+    kept, rejected = split(mark_faults(changes, "menu", ["name", "category", "price", "is_active"]), "item_id")
+    c = _latest(kept, "item_id").select(
         "item_id", *[F.col(x).alias(f"_{x}") for x in ("name", "category", "price", "is_active")],
         F.lit(True).alias("_hit"))
     hit = F.col("_hit").isNotNull()
     j = menu.join(c, "item_id", "left")
-    return j.select(*[
+    merged = j.select(*[
         F.when(hit, F.col(f"_{x}")).otherwise(F.col(x)).cast(menu.schema[x].dataType).alias(x)
         if x in ("name", "category", "price", "is_active") else F.col(x)
         for x in menu.columns])
+    return {"menu": merged, "rejected": rejected}
 
 
 def delete_items(menu: DataFrame, lines: DataFrame, links: DataFrame, recipes: DataFrame,
@@ -170,13 +190,16 @@ def add_stock(stock: DataFrame, info: DataFrame, new: DataFrame,
     Both dates are ``as_of``; a null unit becomes ''.  Names are not checked
     against existing units.
     """
-    units = new.withColumn("inventory_id", uuid_from(F.lit("stock"), F.col("seq"),
-                                                     F.col("display_name")))
+    marked = mark_faults(mark_faults(new, "stock_units", ["quantity"]), "stock_info", ["display_name", "min_quantity"])
+    kept, rejected = split(marked, "seq")
+    units = kept.withColumn("inventory_id", uuid_from(F.lit("stock"), F.col("seq"),
+                                                      F.col("display_name")))
     s, i = new_stock_rows(units, as_of)
     added = s.join(i, "inventory_id").select(
         "inventory_id", "display_name", "unit", "quantity", "min_quantity", "is_on_menu",
         "base_price", "last_restocked", "last_quantity")
-    return {"added": added, "stock_units": stock.unionByName(s), "stock_info": info.unionByName(i)}
+    return {"added": added, "stock_units": stock.unionByName(s), "stock_info": info.unionByName(i),
+            "rejected": rejected}
 
 
 def update_stock(stock: DataFrame, info: DataFrame, counts: DataFrame,
@@ -189,7 +212,11 @@ def update_stock(stock: DataFrame, info: DataFrame, counts: DataFrame,
     keeping the stored on-menu flag and base price (nulls included), or false
     and 0.00 for a unit without metadata.  Counts for unknown units do nothing.
     """
-    c = (_latest(counts, "inventory_id")
+    # a count without a name leaves the metadata alone, so its minimum is not judged
+    judged = counts.withColumn("min_quantity", F.when(F.col("name").isNotNull(), F.col("min_quantity")))
+    marked = mark_faults(mark_faults(judged, "stock_units", ["quantity"]), "stock_info", ["min_quantity"])
+    kept, rejected = split(marked, "inventory_id")
+    c = (_latest(kept, "inventory_id")
          .join(stock.select("inventory_id"), "inventory_id", "left_semi"))
     cs = c.select("inventory_id", F.col("quantity").alias("_q"), F.lit(True).alias("_hit"))
     hit = F.col("_hit").isNotNull()
@@ -216,7 +243,7 @@ def update_stock(stock: DataFrame, info: DataFrame, counts: DataFrame,
         .cast("decimal(10,2)").alias("base_price"))
     counted = (c.select("inventory_id").join(new_stock, "inventory_id")
                .join(new_info, "inventory_id", "left"))
-    return {"counted": counted, "stock_units": new_stock, "stock_info": new_info}
+    return {"counted": counted, "stock_units": new_stock, "stock_info": new_info, "rejected": rejected}
 
 
 def delete_stock(stock: DataFrame, links: DataFrame, info: DataFrame, recipes: DataFrame,
@@ -315,7 +342,7 @@ def add_seasonal_items(menu: DataFrame, info: DataFrame, specs: DataFrame, as_of
                        "item_name", "category",
                        F.coalesce("recipe_units", F.lit(0)).alias("recipe_units"),
                        F.coalesce("new_units", F.lit(0)).alias("new_units")))
-    items = add_items(menu.limit(0), s.where("ok").select(
+    items = item_rows(s.where("ok").select(
         "item_id", F.col("item_name").alias("name"), "category", "price"))
     return {"outcome": outcome, "new_items": items, "menu": menu.unionByName(items),
             "recipes_added": recipe_rows, "stock_added": new_stock, "info_added": new_info}
@@ -331,7 +358,8 @@ def list_on_menu(menu: DataFrame, links: DataFrame, recipes: DataFrame, stock: D
     one-unit recipe.  Units with metadata get is_on_menu true and the price
     as base price.
     """
-    req = (_latest(requests, "inventory_id")
+    kept, rejected = split(mark_faults(requests, "menu", ["price"]), "inventory_id")
+    req = (_latest(kept, "inventory_id")
            .join(stock.select("inventory_id"), "inventory_id", "left_semi")
            .select("inventory_id", "seq", F.col("price").cast("decimal(10,2)").alias("new_price")))
     linked = (links.select("inventory_id", "item_id")
@@ -353,7 +381,7 @@ def list_on_menu(menu: DataFrame, links: DataFrame, recipes: DataFrame, stock: D
                           (F.when(hit, F.lit(True)).otherwise(F.col("is_active")).alias("is_active")
                            if c == "is_active" else F.col(c)) for c in menu.columns]))
     fresh = r.where("created")
-    new_items = add_items(menu.limit(0), fresh.select(
+    new_items = item_rows(fresh.select(
         "item_id", F.col("list_name").alias("name"), F.col("list_unit").alias("category"),
         F.col("new_price").alias("price")))
     new_links = fresh.select(uuid_from(F.lit("link"), F.col("inventory_id")).alias("id"),
@@ -372,7 +400,7 @@ def list_on_menu(menu: DataFrame, links: DataFrame, recipes: DataFrame, stock: D
                                      "price", "is_active"), "item_id")
                .drop("item_id"))
     return {"outcome": outcome, "menu": new_menu, "menu_links": links.unionByName(new_links),
-            "recipes": recipes.unionByName(new_recipes), "stock_info": new_info}
+            "recipes": recipes.unionByName(new_recipes), "stock_info": new_info, "rejected": rejected}
 
 
 def delist_from_menu(menu: DataFrame, links: DataFrame, info: DataFrame,

@@ -11,7 +11,7 @@ data and checked by scans and joins:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class RowRule:
     table: str
+    column: str
     name: str
     broken: Callable[[], Column]  # true when the row breaks the rule; null passes
 
@@ -38,11 +39,12 @@ class ForeignKey:
 
 
 def _not_null(table: str, column: str) -> RowRule:
-    return RowRule(table, f"{table}.{column} not null", lambda: F.col(column).isNull())
+    return RowRule(table, column, f"{table}.{column} not null", lambda: F.col(column).isNull())
 
 
 def _check(table: str, text: str, ok: Callable[[], Column]) -> RowRule:
-    return RowRule(table, f"{table}.{text}", lambda: ~ok())
+    """A CHECK rule whose text starts with the column that it restricts."""
+    return RowRule(table, text.split()[0], f"{table}.{text}", lambda: ~ok())
 
 
 # NOT NULL rules of the nullable-in-practice columns, then the CHECK rules.
@@ -101,9 +103,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def broken_rules(df: DataFrame, table: str) -> Column:
-    """Array of the names of the row rules that a row of ``table`` breaks."""
-    rules = [r for r in ROW_RULES if r.table == table]
+def broken_rules(df: DataFrame, table: str, columns: Sequence[str] | None = None) -> Column:
+    """Array of the names of the row rules that a row of ``table`` breaks, in ``columns`` if given."""
+    rules = [r for r in ROW_RULES if r.table == table and (columns is None or r.column in columns)]
     if not rules:
         return F.array().cast("array<string>")
     return F.array_compact(F.array(*[F.when(r.broken(), F.lit(r.name)) for r in rules]))
@@ -146,15 +148,17 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def _with_parent_flags(df: DataFrame, tables: Mapping[str, DataFrame], table: str) -> tuple[DataFrame, Column]:
+def with_parent_flags(df: DataFrame, tables: Mapping[str, DataFrame], table: str,
+                      columns: Sequence[str] | None = None) -> tuple[DataFrame, Column]:
     """``df`` joined once to the key set of each parent of ``table``, and an array
     of the names of the foreign keys a row breaks (a null foreign key breaks none).
+    With ``columns``, only foreign keys among these are looked at.
 
     Each parent contributes its distinct keys, so the left joins never repeat
     a child row, and one pass over the child checks all of its foreign keys.
     """
     flags = []
-    for i, fk in enumerate(f for f in FOREIGN_KEYS if f.table == table):
+    for i, fk in enumerate(f for f in FOREIGN_KEYS if f.table == table and (columns is None or f.column in columns)):
         parent = (tables[fk.parent].select(F.col(fk.parent_key).alias(f"_pk{i}")).distinct()
                   .withColumn(f"_hit{i}", F.lit(True)))
         df = df.join(parent, F.col(fk.column) == F.col(f"_pk{i}"), "left").drop(f"_pk{i}")
@@ -176,7 +180,7 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
         child = tables[table]
         cols = list(dict.fromkeys([first_column(child),
                                    *[fk.column for fk in FOREIGN_KEYS if fk.table == table]]))
-        joined, broken = _with_parent_flags(child.select(*cols), tables, table)
+        joined, broken = with_parent_flags(child.select(*cols), tables, table)
         parts.append(joined.select(
             F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
             F.col(first_column(child)).cast("string").alias("key")))
@@ -196,7 +200,7 @@ def flag_rows(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
     """Distinct rows of ``table`` with ``_rules``: the row and foreign-key rules each breaks."""
     df = tables[table].distinct()
     row_flags = broken_rules(df, table)
-    joined, fk_flags = _with_parent_flags(df.withColumn("_row_rules", row_flags), tables, table)
+    joined, fk_flags = with_parent_flags(df.withColumn("_row_rules", row_flags), tables, table)
     return joined.select(*tables[table].columns,
                          F.concat(F.col("_row_rules"), fk_flags).alias("_rules"))
 

@@ -55,9 +55,33 @@ def test_sales_history_stream_equals_batch(spark, sf001):
     assert_same(got, duck(sf001), analytics.SALES_HISTORY_SQL)
 
 
-def test_stock_alerts_stream_equals_batch(spark, sf001):
-    got = _two_runs(spark, sf001, "ticket_lines", jobs.stream_stock_alerts)
-    assert_same(got, duck(sf001), inventory.AUTO_DELIST_SQL)
+LISTED_SQL = f"""
+WITH hits AS ({inventory.AUTO_DELIST_SQL.strip().rstrip(";")})
+SELECT 'menu' AS table_name, item_id AS key, is_active AND item_id NOT IN (
+    SELECT item_id FROM hits WHERE item_id IS NOT NULL) AS listed FROM menu
+UNION ALL SELECT 'stock_info', inventory_id, CASE WHEN inventory_id IN (
+    SELECT inventory_id FROM hits) THEN FALSE ELSE is_on_menu END FROM stock_info
+"""
+
+
+def test_stock_streams_equal_batch_when_lines_come_first(spark, sf0001):
+    """Half of the lines land before any ticket, and the run stops and resumes in between."""
+    feeds = {t: tempfile.mkdtemp(prefix=f"feed-{t}-") for t in ("tickets", "ticket_lines")}
+    out = tempfile.mkdtemp(prefix="sink-stock-")
+
+    def run(job=jobs.stream_stock_alerts):
+        return job(spark, sf0001, out_dir=out, feeds=feeds, max_files_per_trigger=2)
+    _land(sf0001, "ticket_lines", feeds["ticket_lines"], 0, PARTS // 2)
+    assert run().count() == 0
+    _land(sf0001, "tickets", feeds["tickets"], 0, PARTS // 2)
+    early = {r.inventory_id for r in run().collect()}
+    _land(sf0001, "tickets", feeds["tickets"], PARTS // 2, PARTS)
+    _land(sf0001, "ticket_lines", feeds["ticket_lines"], PARTS // 2, PARTS)
+    con = duck(sf0001)
+    assert_same(run(), con, inventory.AUTO_DELIST_SQL)
+    assert early
+    # the same run's tables, read without further input
+    assert_same(run(jobs.stream_delist_items), con, LISTED_SQL)
 
 
 def test_stream_posting_posts_each_ticket_once(spark, sf0001):
@@ -83,6 +107,7 @@ def test_streams_on_odd_rows(spark, odd_dir):
     assert_same(jobs.stream_x_report(spark, odd_dir), con, register.X_REPORT_HOURLY_SQL)
     assert_same(jobs.stream_sales_history(spark, odd_dir), con, analytics.SALES_HISTORY_SQL)
     assert_same(jobs.stream_stock_alerts(spark, odd_dir), con, inventory.AUTO_DELIST_SQL)
+    assert_same(jobs.stream_delist_items(spark, odd_dir), con, LISTED_SQL)
     assert_same(jobs.stream_register_ingest(spark, odd_dir), con,
                 "SELECT DISTINCT * FROM register_log")
 

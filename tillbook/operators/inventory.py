@@ -281,35 +281,47 @@ def first_crossings(usage: DataFrame, stock: DataFrame, info: DataFrame,
     those hourly totals finds the hour of the crossing, and only that hour's
     rows of each unit are ordered to find the exact row.
     """
-    units = (info.where(F.col("is_on_menu"))
-             .select("inventory_id", F.coalesce("min_quantity", F.lit(0)).alias("min_q"))
-             .join(stock.select("inventory_id", F.col("quantity").alias("stored")), "inventory_id")
-             .where(F.col("min_q") >= 0)
-             .withColumn("need", F.col("stored").cast("bigint") - F.col("min_q")))
+    units = watched_units(stock, info)
     u = (usage.select("inventory_id", "order_id", "line_id", "usage_time", "quantity_used")
          .join(units.select("inventory_id"), "inventory_id", "left_semi")
          .withColumn("hour", F.date_trunc("hour", "usage_time")))
     hourly = u.groupBy("inventory_id", "hour").agg(F.sum("quantity_used").alias("h_used"))
+    return crossing_rows(u, crossing_hours(hourly, units), links)
+
+
+def watched_units(stock: DataFrame, info: DataFrame) -> DataFrame:
+    """On-menu units with their ``stored`` quantity and ``need``, the usage that takes them to their minimum."""
+    return (info.where(F.col("is_on_menu"))
+            .select("inventory_id", F.coalesce("min_quantity", F.lit(0)).alias("min_q"))
+            .join(stock.select("inventory_id", F.col("quantity").alias("stored")), "inventory_id")
+            .where(F.col("min_q") >= 0)
+            .select("inventory_id", "stored", (F.col("stored").cast("bigint") - F.col("min_q")).alias("need")))
+
+
+def crossing_hours(hourly: DataFrame, units: DataFrame) -> DataFrame:
+    """The hour in which each unit's usage reaches its need, from sums ``h_used`` per unit and hour."""
     w_h = (Window.partitionBy("inventory_id").orderBy("hour")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hourly = (hourly.join(units.select("inventory_id", "need"), "inventory_id")
-              .withColumn("cum_end", F.sum("h_used").over(w_h))
-              .where(F.col("cum_end") >= F.col("need")))
-    hit_hour = (top1(hourly, ["inventory_id"], [F.col("hour")])
-                .select("inventory_id", "hour", "need",
-                        (F.col("cum_end") - F.col("h_used")).alias("cum_before")))
+    reached = (hourly.join(units, "inventory_id")
+               .withColumn("cum_end", F.sum("h_used").over(w_h))
+               .where(F.col("cum_end") >= F.col("need")))
+    return (top1(reached, ["inventory_id"], [F.col("hour")])
+            .select("inventory_id", "hour", "need", "stored",
+                    (F.col("cum_end") - F.col("h_used")).alias("cum_before")))
+
+
+def crossing_rows(usage: DataFrame, hours: DataFrame, links: DataFrame) -> DataFrame:
+    """The usage row of each unit that reaches its need, found among the rows of its crossing hour."""
     w_r = (Window.partitionBy("inventory_id")
            .orderBy("usage_time", "order_id", "line_id", "quantity_used")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = (u.join(hit_hour, ["inventory_id", "hour"])
+    rows = (usage.join(hours, ["inventory_id", "hour"])
             .withColumn("cum", F.col("cum_before") + F.sum("quantity_used").over(w_r))
             .where(F.col("cum") >= F.col("need")))
     first = top1(rows, ["inventory_id"],
                  [F.col("usage_time"), F.col("order_id"), F.col("line_id"), F.col("quantity_used")])
-    stored = stock.select("inventory_id", F.col("quantity").alias("stored"))
     item = links.groupBy("inventory_id").agg(F.min("item_id").alias("item_id"))
-    return (first.join(stored, "inventory_id")
-            .join(item, "inventory_id", "left")
+    return (first.join(item, "inventory_id", "left")
             .select("inventory_id", "order_id", "usage_time",
                     F.greatest(F.col("stored") - F.col("cum"), F.lit(0)).cast("int").alias("remaining"),
                     "item_id"))

@@ -15,7 +15,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.inventory import bill_of_materials
 from tillbook.session import new_run_dir, use_utc
 from tillbook.sources import Tables
 from tillbook.sources.schemas import SCHEMAS
@@ -24,6 +23,8 @@ from tillbook.streaming.feeds import read_feed
 from tillbook.streaming.sinks import UpdateLog, current
 
 POSTING_AS_OF = dt.date(2024, 4, 1)
+# Far beyond the promised lateness, so that a feed can also be replayed in large parts.
+RETENTION = dt.timedelta(days=120)
 
 
 def _feed(spark, data_dir, table, feeds, max_files):
@@ -87,43 +88,53 @@ def stream_sales_history(spark: SparkSession, data_dir: str, out_dir: str | None
     return live.sales_history_from_windows(windows).orderBy("hour_bucket")
 
 
+def _watch_stock(spark: SparkSession, data_dir: str, out: str, feeds: dict[str, str] | None,
+                 max_files: int | None, retention: dt.timedelta) -> live.StockWatch:
+    """Match lines with their tickets, then keep alerts, menu and stock metadata current.
+
+    Two queries with a stored table between them: ``{out}/sold`` gets each line when
+    both it and its ticket have arrived.
+    """
+    use_utc(spark)
+    t = Tables(spark, data_dir)
+    sold = live.sold_lines(_feed(spark, data_dir, "tickets", feeds, max_files),
+                           _feed(spark, data_dir, "ticket_lines", feeds, max_files), retention)
+    _run(sold.writeStream.format("parquet").option("path", f"{out}/sold").outputMode("append"), f"{out}/checkpoint-sold")
+    names = ("menu", "menu_links", "recipes", "stock_units", "stock_info")
+    watch = live.StockWatch({name: t[name] for name in names}, f"{out}/stock")
+    _run(spark.readStream.schema(live.SOLD_LINES).parquet(f"{out}/sold").writeStream.foreachBatch(watch),
+         f"{out}/checkpoint-stock")
+    return watch
+
+
 def stream_stock_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         feeds: dict[str, str] | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        retention: dt.timedelta = RETENTION) -> DataFrame:
     """Alert once per on-menu unit when arriving sales first leave it at or below its minimum.
 
-    The line feed is streamed; each line is stamped with its ticket's time
-    from the ticket table, repeated deliveries are dropped, and usage follows
-    the recipes (or the one-unit link) as in batch.
+    Tickets and lines are both streamed.  ``retention`` is how long, in the time of
+    the sales, a line waits for its ticket and a ticket for further lines.
     """
-    use_utc(spark)
     out = out_dir or new_run_dir(spark, "stream_stock_alerts")
-    t = Tables(spark, data_dir)
-    lines = _feed(spark, data_dir, "ticket_lines", feeds, max_files_per_trigger)
-    # a plain scan, evaluated again each micro-batch: repeated tickets are
-    # identical, so the copies they make of a line fall to the line de-duplication
-    stamps = t.tickets.select("order_id", "order_ts")
-    stamped = (lines.where(F.col("item_id").isNotNull())
-               .join(stamps, "order_id")
-               .withWatermark("order_ts", live.LATENESS)
-               .dropDuplicatesWithinWatermark(["id"]))
-    usage = (stamped.join(bill_of_materials(t.recipes, t.menu_links), "item_id")
-             .select("inventory_id", "order_id", F.col("id").alias("line_id"),
-                     F.col("order_ts").alias("usage_time"),
-                     F.greatest(F.lit(1), F.col("quantity") * F.greatest(F.lit(1), F.col("per_sale")))
-                     .cast("long").alias("quantity_used")))
-    units = (t.stock_info.where(F.col("is_on_menu"))
-             .select("inventory_id", F.coalesce("min_quantity", F.lit(0)).alias("min_q"))
-             .join(t.stock_units.select("inventory_id", F.col("quantity").alias("stored")),
-                   "inventory_id")
-             .where(F.col("min_q") >= 0)
-             .select("inventory_id", (F.col("stored") - F.col("min_q")).alias("need"), "stored"))
-    _run(live.stock_alert_updates(usage, units).writeStream.outputMode("update")
-         .foreachBatch(UpdateLog(f"{out}/updates", ["inventory_id"])), f"{out}/checkpoint")
-    item = t.menu_links.groupBy("inventory_id").agg(F.min("item_id").alias("item_id"))
-    return (current(spark, f"{out}/updates", ["inventory_id"])
-            .join(item, "inventory_id", "left")
-            .select("inventory_id", "order_id", "usage_time", "remaining", "item_id"))
+    return _watch_stock(spark, data_dir, out, feeds, max_files_per_trigger, retention).latest(spark, "alerts")
+
+
+def stream_delist_items(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        feeds: dict[str, str] | None = None,
+                        max_files_per_trigger: int | None = None,
+                        retention: dt.timedelta = RETENTION) -> DataFrame:
+    """Take items off the menu while sales arrive; returns what each stored table lists at the end.
+
+    The menu and the stock metadata after each micro-batch are under
+    ``{out_dir}/stock``; their other columns stay as they are.
+    """
+    out = out_dir or new_run_dir(spark, "stream_delist_items")
+    watch = _watch_stock(spark, data_dir, out, feeds, max_files_per_trigger, retention)
+    return watch.latest(spark, "menu").select(
+        F.lit("menu").alias("table_name"), F.col("item_id").alias("key"), F.col("is_active").alias("listed")).unionByName(
+        watch.latest(spark, "stock_info").select(
+            F.lit("stock_info").alias("table_name"), F.col("inventory_id").alias("key"), F.col("is_on_menu").alias("listed")))
 
 
 def stream_post_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None,

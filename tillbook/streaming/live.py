@@ -15,8 +15,12 @@ import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillbook.operators.inventory import (
+    bill_of_materials, clear_on_menu, crossing_hours, crossing_rows, deactivate_items, watched_units,
+)
 from tillbook.operators.posting import post_orders
 from tillbook.sources.sinks import write_table
 
@@ -67,79 +71,102 @@ def sales_history_from_windows(windows: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Stock alerts
+# Lines and their tickets
 
-ALERT_SCHEMA = "inventory_id string, order_id string, usage_time timestamp, remaining int"
-ALERT_STATE = ("folded long, max_seen long, alerted boolean, a_t long, a_o string, a_l string, "
-               "buf_t array<long>, buf_o array<string>, buf_l array<string>, buf_q array<long>")
+SOLD_LINES = "id string, order_id string, item_id string, quantity int, order_ts timestamp"
+_WAITING = "order_ms long, since long, seen array<string>, ids array<string>, items array<string>, quantities array<int>"
 
 
-def _alert_fn(lateness_us: int):
-    """State function of one stock unit.
+def _match_fn(retention_ms: int):
+    """State function of one order: holds lines until their ticket arrives.
 
-    State: ``folded`` (usage of rows older than the lateness horizon, which
-    no late row can precede any more), the newest time seen, the alert sent
-    so far, and the rows inside the horizon.  Each micro-batch sorts the
-    buffered and new rows by (usage_time, order_id, line_id), finds the first
-    row whose running usage reaches ``stored - minimum``, and emits it when it
-    differs from the alert already sent: a late sale can only move the
-    crossing earlier, so the newest alert per unit is the exact one.
+    State: the ticket's time (once known), the ids of all lines seen, and the lines
+    that wait.  A timer clears the state ``retention`` after the ticket's time, or
+    after the stream's time when the first line came, if no ticket ever did.
     """
-
     def fn(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat([f for f in frames if len(f)], ignore_index=True)
-        need = int(new["need"].iloc[0])
-        stored = int(new["stored"].iloc[0])
-        if state.exists:
-            folded, max_seen, alerted, a_t, a_o, a_l, bt, bo, bl, bq = state.get
+        now = state.getCurrentWatermarkMs()
+        order_ms, since, *lists = state.get if state.exists else (None, now, [], [], [], [])
+        seen, ids, items, quantities = map(list, lists)
+        if state.hasTimedOut:
+            if order_ms is not None or since > 0:
+                state.remove()
+                return
+            since = now  # the first lines came before the stream had a time
         else:
-            folded, max_seen, alerted, a_t, a_o, a_l, bt, bo, bl, bq = 0, 0, False, None, None, None, [], [], [], []
-        if alerted and folded >= need:
-            # the alert's row lies among rows that no late row can precede
-            return
-        t_new = pd.to_datetime(new["usage_time"]).astype("int64") // 1000
-        rows = pd.DataFrame({
-            "t": list(bt) + t_new.tolist(),
-            "o": list(bo) + new["order_id"].tolist(),
-            "l": list(bl) + new["line_id"].tolist(),
-            "q": list(bq) + new["quantity_used"].astype("int64").tolist(),
-        }).sort_values(["t", "o", "l", "q"], kind="mergesort", ignore_index=True)
-        cum = folded + rows["q"].cumsum()
-        hit = rows.index[cum >= need]
-        out = []
-        if len(hit):
-            i = hit[0]
-            r = rows.iloc[i]
-            if not (alerted and (a_t, a_o, a_l) == (int(r.t), r.o, r.l)):
-                alerted, a_t, a_o, a_l = True, int(r.t), r.o, r.l
-                out.append(pd.DataFrame({
-                    "inventory_id": [key[0]], "order_id": [r.o],
-                    "usage_time": [pd.Timestamp(int(r.t), unit="us")],
-                    "remaining": [max(0, stored - int(cum.iloc[i]))]}))
-        max_seen = max(max_seen, int(t_new.max()))
-        horizon = max_seen - lateness_us
-        old = rows["t"] < horizon
-        folded += int(rows.loc[old, "q"].sum())
-        keep = rows[~old]
-        state.update((folded, max_seen, alerted, a_t, a_o, a_l, keep["t"].tolist(),
-                      keep["o"].tolist(), keep["l"].tolist(), keep["q"].tolist()))
-        yield from out
-
+            for frame in frames:
+                for line, item, quantity, at in zip(*[frame[c] for c in ("id", "item_id", "quantity", "order_ts")], strict=True):
+                    if line is None:
+                        order_ms = at.value // 1_000_000
+                    elif line not in seen:
+                        seen.append(line)
+                        ids.append(line)
+                        items.append(item)
+                        quantities.append(int(quantity))
+        if order_ms is not None and ids:
+            yield pd.DataFrame({"id": ids, "order_id": key[0], "item_id": items, "quantity": quantities,
+                                "order_ts": pd.Timestamp(order_ms, unit="ms")})
+            ids, items, quantities = [], [], []
+        state.update((order_ms, since, seen, ids, items, quantities))
+        state.setTimeoutTimestamp(max(order_ms or since, now) + retention_ms)
     return fn
 
 
-def stock_alert_updates(usage: DataFrame, units: DataFrame,
-                        lateness: dt.timedelta = dt.timedelta(hours=73)) -> DataFrame:
-    """Alerts per on-menu unit when usage first leaves it at or below its minimum.
+def sold_lines(tickets: DataFrame, lines: DataFrame, retention: dt.timedelta) -> DataFrame:
+    """Each line with an item once, stamped with its ticket's time, when both streams have brought their part."""
+    none = [F.lit(None).cast(t).alias(c) for c, t in (("id", "string"), ("item_id", "string"), ("quantity", "int"))]
+    both = tickets.select("order_id", *none, "order_ts").unionByName(
+        lines.where(F.col("item_id").isNotNull()).select("order_id", "id", "item_id", "quantity",
+                                                         F.lit(None).cast("timestamp").alias("order_ts")))
+    return both.withWatermark("order_ts", LATENESS).groupBy("order_id").applyInPandasWithState(
+        _match_fn(int(retention.total_seconds() * 1000)), SOLD_LINES, _WAITING, "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+# --------------------------------------------------------------------------
+# Stock alerts and delisting
+
 
-    ``usage`` is a streaming DataFrame of usage rows (inventory_id, order_id,
-    line_id, usage_time, quantity_used); ``units`` a static table of the
-    watched units with ``need`` (stored - minimum) and ``stored``.
+class StockWatch:
+    """``foreachBatch`` handler that keeps alerts, menu and stock metadata current with the lines sold.
+
+    Batch N adds its usage rows, laid out by date, and their sums per unit and hour.
+    The sums of all batches give the hour in which a unit reaches its minimum, and only the rows
+    of such hours are read again, so the alerts are exact in whatever order sales
+    arrive.  A replayed batch overwrites its own folders.  The tables after batch N
+    are ``{root}/{alerts, menu, stock_info}/batch_id=N``.
     """
-    rows = usage.join(units.select("inventory_id", "need", "stored"), "inventory_id")
-    return rows.groupBy("inventory_id").applyInPandasWithState(
-        _alert_fn(int(lateness.total_seconds() * 1_000_000)), ALERT_SCHEMA, ALERT_STATE,
-        "update", GroupStateTimeout.NoTimeout)
+
+    def __init__(self, tables: dict[str, DataFrame], root: str):
+        self.tables = tables
+        self.root = root.rstrip("/")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        t, spark = self.tables, batch.sparkSession
+        units = watched_units(t["stock_units"], t["stock_info"])
+        used = F.greatest(F.lit(1), F.col("quantity") * F.greatest(F.lit(1), F.col("per_sale")))
+        usage = (batch.join(bill_of_materials(t["recipes"], t["menu_links"]), "item_id")
+                 .join(units.select("inventory_id"), "inventory_id", "left_semi")
+                 .select("inventory_id", "order_id", F.col("id").alias("line_id"), F.col("order_ts").alias("usage_time"),
+                         used.cast("int").alias("quantity_used"), F.date_trunc("hour", "order_ts").alias("hour"),
+                         F.to_date("order_ts").alias("day")))
+        usage = write_table(usage, f"{self.root}/usage/batch_id={batch_id}", partition_by=["day"])
+        write_table(usage.groupBy("inventory_id", "hour").agg(F.sum("quantity_used").alias("h_used")),
+                    f"{self.root}/hourly/batch_id={batch_id}")
+        so_far = F.col("batch_id") <= batch_id
+        hourly = spark.read.parquet(f"{self.root}/hourly").where(so_far) \
+            .groupBy("inventory_id", "hour").agg(F.sum("h_used").alias("h_used"))
+        hours = crossing_hours(hourly, units).withColumn("day", F.to_date("hour"))
+        stored = StructType([*usage.schema.fields, StructField("batch_id", LongType())])
+        rows = spark.read.schema(stored).parquet(f"{self.root}/usage").where(so_far).join(hours.select("day").distinct(), "day", "left_semi")
+        alerts = write_table(crossing_rows(rows, hours.drop("day"), t["menu_links"]), f"{self.root}/alerts/batch_id={batch_id}")
+        write_table(deactivate_items(t["menu"], alerts), f"{self.root}/menu/batch_id={batch_id}")
+        write_table(clear_on_menu(t["stock_info"], alerts), f"{self.root}/stock_info/batch_id={batch_id}")
+
+    def latest(self, spark: SparkSession, table: str) -> DataFrame:
+        """``table`` after the newest batch."""
+        versions = spark.read.parquet(f"{self.root}/{table}")
+        return versions.where(F.col("batch_id") == versions.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 
 # --------------------------------------------------------------------------

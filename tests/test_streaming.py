@@ -140,3 +140,26 @@ def test_stream_posting_keeps_the_whole_usage_log(spark, sf0001):
     assert usage.join(posted, "order_id", "left_anti").count() == 0
     first = outcome.where((F.col("batch_id") == 0) & (F.col("status") == "POSTED")).select("order_id")
     assert usage.join(first, "order_id", "left_semi").count() > 0
+
+
+def test_tickets_wait_for_their_lines(spark, sf0001):
+    """Lines that land a batch after their ticket still post it, once."""
+    feeds = {t: tempfile.mkdtemp(prefix=f"feed-late-{t}-") for t in ("tickets", "ticket_lines")}
+    out = tempfile.mkdtemp(prefix="sink-late-")
+
+    def run() -> dict[str, str]:
+        rows = jobs.stream_post_orders(spark, sf0001, out_dir=out, feeds=feeds).collect()
+        assert len({r.order_id for r in rows}) == len(rows)
+        return {r.order_id: r.status for r in rows}
+    tickets = pq.read_table(os.path.join(sf0001, "tickets.parquet"))
+    pq.write_table(tickets.slice(0, 40), os.path.join(feeds["tickets"], "a.parquet"))
+    lines = pq.read_table(os.path.join(sf0001, "ticket_lines.parquet"))
+    pq.write_table(lines.slice(0, 0), os.path.join(feeds["ticket_lines"], "a.parquet"))
+    first = run()
+    late = {o for o, status in first.items() if status == "WAITING"}
+    assert late and set(first.values()) <= {"WAITING", "NO_LINES"}
+    pq.write_table(lines, os.path.join(feeds["ticket_lines"], "b.parquet"))
+    pq.write_table(tickets.slice(40, 1), os.path.join(feeds["tickets"], "b.parquet"))
+    second = run()
+    assert {o for o in late if second[o] == "POSTED"}
+    assert all(second[o] == status for o, status in first.items() if o not in late)

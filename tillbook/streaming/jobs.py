@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.session import new_run_dir, use_utc
 from tillbook.sources import Tables
+from tillbook.sources.tables import table_path
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.streaming import live
 from tillbook.streaming.feeds import read_feed
@@ -142,7 +143,8 @@ def stream_post_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Post arriving tickets continuously against the stock left by earlier ones.
 
-    Returns the outcome (order_id, status, batch_id) of every ticket seen.  Posted
+    Returns the outcome (order_id, status, batch_id) of every ticket seen; it is WAITING
+    while a recent ticket has no lines yet.  Posted
     rows are added under ``{out_dir}/posted/{table}``; stock and master data after
     each micro-batch are under ``{out_dir}/posted/batch_id=N``.
     """
@@ -153,9 +155,9 @@ def stream_post_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
     initial = {**empty, "menu": t.menu, "menu_links": t.menu_links, "recipes": t.recipes,
                "stock_units": t.stock_units, "stock_info": t.stock_info, "staff": t.staff,
                "patrons": t.patrons, "register_log": t.register_log}
-    # the batch's lines are picked from the line table each micro-batch and
-    # de-duplicated there, so the whole table is never de-duplicated per batch
-    poster = live.StreamPoster(spark, initial, t.ticket_lines, f"{out}/posted", POSTING_AS_OF)
+    lines = (feeds or {}).get("ticket_lines", table_path(data_dir, "ticket_lines"))
+    poster = live.StreamPoster(spark, initial, lines, f"{out}/posted", POSTING_AS_OF)
     tickets = _feed(spark, data_dir, "tickets", feeds, max_files_per_trigger)
     _run(tickets.writeStream.foreachBatch(poster), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/posted/outcome").select("order_id", "status", "batch_id")
+    waiting = poster.waiting().select("order_id", F.lit("WAITING").alias("status"), "batch_id").distinct()
+    return spark.read.parquet(f"{out}/posted/outcome").select("order_id", "status", "batch_id").unionByName(waiting)

@@ -22,6 +22,7 @@ from tillbook.operators.inventory import (
     bill_of_materials, clear_on_menu, crossing_hours, crossing_rows, deactivate_items, watched_units,
 )
 from tillbook.operators.posting import post_orders
+from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.sinks import write_table
 
 # Promised lateness of the feeds (72 hours) plus one hour of margin.
@@ -183,12 +184,16 @@ class StreamPoster:
     starts from those of the newest committed batch before it (or from
     ``initial``).  A replayed batch overwrites its own folders, so replays
     never post twice.  Commits are recorded in ``{root}/commits``.
+
+    The lines are read from the folder ``lines`` in every batch.  A ticket that has none
+    there yet waits, with a later batch, until its lines arrive or ``LATENESS`` has
+    passed in the time of the tickets; only then does it count as having none.
     """
 
     APPENDED = ("tickets", "ticket_lines", "register_log", "usage", "header_details", "outcome")
     REPLACED = ("stock_units", "menu", "stock_info", "staff", "patrons")
 
-    def __init__(self, spark: SparkSession, initial: dict[str, DataFrame], lines: DataFrame,
+    def __init__(self, spark: SparkSession, initial: dict[str, DataFrame], lines: str,
                  root: str, as_of: dt.date):
         self.spark = spark
         self.initial = initial
@@ -206,6 +211,11 @@ class StreamPoster:
                 raise
             return None  # no commit yet
 
+    def waiting(self) -> DataFrame:
+        """Tickets that still wait for their lines after the newest batch."""
+        newest = self.spark.read.parquet(f"{self.root}/commits").agg(F.max("batch_id")).first()[0]
+        return self.spark.read.parquet(f"{self.root}/batch_id={newest}/waiting").withColumn("batch_id", F.lit(newest))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         base = f"{self.root}/batch_id={batch_id}"
         incoming = write_table(batch, f"{base}/incoming") \
@@ -220,8 +230,15 @@ class StreamPoster:
                 tables[name] = self.spark.read.parquet(f"{self.root}/batch_id={done}/{name}")
             # each ticket has one outcome
             judged = self.spark.read.parquet(f"{self.root}/outcome").where(F.col("batch_id") < batch_id)
-            incoming = incoming.join(judged.select("order_id"), "order_id", "left_anti")
-        lines = self.lines.join(incoming.select("order_id").distinct(), "order_id", "left_semi")
+            incoming = incoming.unionByName(self.spark.read.parquet(f"{self.root}/batch_id={done}/waiting")) \
+                .join(judged.select("order_id"), "order_id", "left_anti")
+        lines = self.spark.read.schema(SCHEMAS["ticket_lines"]).parquet(self.lines) \
+            .join(incoming.select("order_id").distinct(), "order_id", "left_semi")
+        lines = write_table(lines, f"{base}/lines")
+        newest = incoming.agg(F.max("order_ts")).scalar()
+        waiting = write_table(incoming.join(lines.select("order_id"), "order_id", "left_anti")
+                              .where(F.col("order_ts") > newest - F.expr(f"INTERVAL {LATENESS}")), f"{base}/waiting")
+        incoming = incoming.join(waiting.select("order_id"), "order_id", "left_anti")
         res = post_orders(tables, incoming, lines, f"{base}/work", self.as_of)
         for name in self.REPLACED:
             write_table(res[name], f"{base}/{name}")

@@ -147,6 +147,24 @@ def test_languages_and_mixtures(spark):
     assert {r.lang_pred for r in language.predict(asked, nothing).collect()} == {"und"}
 
 
+def test_a_prediction_depends_on_its_own_text_alone(spark):
+    rows = [(k, t, lang) for k in range(20) for t, lang in (("ab", "aa"), ("d", "bb"), ("xyz", "cc"))]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = ["d", "ab", "xyz", "x", "b", "ab ab d"]
+
+    def found(order):
+        table = spark.createDataFrame([(t,) for t in order], "text string").coalesce(1)
+        return {r.text: (r.lang_pred, r.score) for r in language.predict(table, model).collect()}
+    alone = {t: found([t])[t] for t in texts}
+    assert found(texts) == found(texts[::-1]) == alone
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [(k, "the of and with", "aa") for k in range(4000)] + [(9000 + k, "der und nicht ein", "bb") for k in range(8)]
+    langs, _ = language.learn_from_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=40)
+    assert langs == ["aa", "bb"]
+
+
 def test_texts_without_any_label_stay(docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = language.keep_known(unlabelled)

@@ -34,10 +34,14 @@ _FOLD[:128] = 32
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
 
 
-def _trigrams(data: np.ndarray) -> np.ndarray:
-    """The bucket of the trigram that starts at each byte (the last two: their padded ones)."""
+def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bucket of the trigram that starts at each byte; gaps follow the end of a text."""
     folded = np.concatenate([_FOLD[data], np.full(2, 32, np.uint32)])
-    packed = folded[:-2] | folded[1:-1] << np.uint32(8) | folded[2:] << np.uint32(16)
+    second, third = folded[1:-1].copy(), folded[2:].copy()
+    last = offsets[1:][np.diff(offsets) > 0] - 1
+    second[last] = third[last] = 32
+    third[last[last > 0] - 1] = 32
+    packed = folded[:-2] | second << np.uint32(8) | third << np.uint32(16)
     return packed * np.uint32(0x9E3779B1) >> np.uint32(16)
 
 
@@ -45,7 +49,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for piece in slices(batches, "text"):
         data, offsets = buffer(piece.column("text"))
-        grams = _trigrams(data)
+        grams = _trigrams(data, offsets)
         for lang, b, e in zip(piece.column("lang").to_pylist(), offsets[:-1], offsets[1:], strict=True):
             counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
             counts[lang] += np.bincount(grams[b:e], minlength=BUCKETS)
@@ -113,7 +117,7 @@ def _predict(langs: list[str], table: np.ndarray):
                 firsts = np.concatenate([[0], np.cumsum([len(b) for b in begins])[:-1]])
                 # Texts without a letter lie between; their bytes end a stretch but belong to none.
                 marks = np.unique(np.concatenate([*begins, offsets[:-1][np.diff(offsets) > 0]]))
-                sums = np.add.reduceat(table[_trigrams(data)], marks)
+                sums = np.add.reduceat(table[_trigrams(data, offsets)], marks)
                 share = mixture(sums[np.searchsorted(marks, np.concatenate(begins))], firsts)
                 best[known], score[known] = share.argmax(axis=1), share.max(axis=1)
             yield pa.RecordBatch.from_arrays(
@@ -136,10 +140,15 @@ def held_out():
 
 
 def learn_from_documents(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np.ndarray]:
-    """The model of about ``rows`` labelled documents outside the held-out part."""
-    usable = docs.where(~held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull())
-    share = min(1.0, rows / max(1, usable.count()))
-    return learn(usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
+    """The model of about ``rows`` labelled documents outside the held-out part, as many of each language as there are.
+
+    Each language may take an equal part of ``rows``, so a rare one keeps all of its documents.
+    """
+    usable = docs.where(~held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("size"))
+    part = F.lit(rows) / F.greatest(F.lit(1), sizes.agg(F.count("*")).scalar())
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part / F.col("size") * 1_000_000
+    return learn(usable.join(sizes, "lang").where(chosen))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

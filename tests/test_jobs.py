@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillbook.operators import customers, inventory, loading, quality, register
 from tillbook.plans import analytics, inventory as inventory_jobs, orders, quality as quality_jobs, register as register_jobs
 from tillbook.sources import Tables
+from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.versions import TableSet
 
 
 def _fresh():
@@ -20,8 +24,7 @@ def test_close_days_twice_closes_nothing(spark, sf001):
     out = _fresh()
     closed = register_jobs.close_days(spark, sf001, out_dir=out)
     assert closed.count() > 0
-    log = spark.read.parquet(f"{out}/register_log")
-    closes = spark.read.parquet(f"{out}/day_closes")
+    log, closes = TableSet(spark, out).read("register_log"), TableSet(spark, out).read("day_closes")
     again = register.close_days(log, closes, log.select("business_date").distinct(),
                                 register_jobs.CLOSE_AS_OF)
     assert again["closed"].count() == 0
@@ -35,8 +38,7 @@ def test_close_then_reopen_restores_sales_totals(spark, sf001):
     t = Tables(spark, sf001)
     out = _fresh()
     register_jobs.close_days(spark, sf001, out_dir=out)
-    closes = spark.read.parquet(f"{out}/day_closes")
-    log = spark.read.parquet(f"{out}/register_log")
+    log, closes = TableSet(spark, out).read("register_log"), TableSet(spark, out).read("day_closes")
     dates = closes.select(F.col("report_date").alias("business_date"))
     res = register.reopen_days(closes, log, t.tickets, t.ticket_lines, dates)
     assert res["day_closes"].count() == 0
@@ -188,14 +190,20 @@ def test_ingest_can_partition_facts_by_date(spark, sf001):
     assert any(n.startswith("business_date=") for n in os.listdir(f"{target}/register_log"))
 
 
+def _copy_with(spark, source, **changed) -> str:
+    """A data folder with some tables replaced."""
+    folder, t = _fresh(), Tables(spark, source)
+    for name in SCHEMAS:
+        changed.get(name, t[name]).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
 def test_usage_log_grows_only_by_new_sales(spark, sf0001):
-    path = f"{_fresh()}/log"
-    t = Tables(spark, sf0001)
+    t, path = Tables(spark, sf0001), f"{_fresh()}/log"
     usage = inventory.explode_usage(t.tickets, t.ticket_lines, t.recipes, t.menu_links)
-    early = t.ticket_lines.where("line_no = 1")
-    empty = inventory_jobs.inventory_usage_log(spark, sf0001, f"{_fresh()}/log").limit(0).withColumn("line_id", F.lit(""))
-    inventory.new_usage(empty, t.tickets, early, t.recipes, t.menu_links).write.parquet(path)
-    stored = {r.usage_id for r in spark.read.parquet(path).collect()}
+    early = _copy_with(spark, sf0001, ticket_lines=t.ticket_lines.where("line_no = 1"))
+    stored = {r.usage_id for r in inventory_jobs.inventory_usage_log(spark, early, path).collect()}
+    assert stored
     for _ in range(2):
         log = inventory_jobs.inventory_usage_log(spark, sf0001, path)
         ids = [r.usage_id for r in log.collect()]
@@ -206,6 +214,40 @@ def test_usage_log_grows_only_by_new_sales(spark, sf0001):
         inventory_jobs.inventory_usage(spark, sf0001).collect()
 
 
+def test_later_recipes_bring_no_usage_for_old_sales(spark, sf0001):
+    t, path = Tables(spark, sf0001), f"{_fresh()}/log"
+    bare = _copy_with(spark, sf0001, recipes=t.recipes.limit(0), menu_links=t.menu_links.limit(0))
+    assert inventory_jobs.inventory_usage_log(spark, bare, path).count() == 0
+    assert inventory_jobs.inventory_usage_log(spark, sf0001, path).count() == 0
+    first_week = dt.date(2023, 1, 9)
+    assert inventory_jobs.inventory_usage_log(spark, sf0001, path, since=first_week).count() == 0
+
+
+def test_an_interrupted_commit_changes_nothing(spark):
+    tables = TableSet(spark, _fresh())
+    tables.commit({"a": spark.range(3), "b": spark.range(4)})
+    broken = spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        tables.commit({"a": spark.range(9), "b": broken})
+    assert (tables.read("a").count(), tables.read("b").count()) == (3, 4)
+    tables.commit({"a": spark.range(1)}, appended={"b": spark.range(2)})
+    assert (tables.read("a").count(), tables.read("b").count(), tables.names()) == (1, 6, ["a", "b"])
+
+
+@pytest.mark.parametrize(("parent", "references"), [
+    ("menu", 3), ("stock_units", 3), ("staff", 1), ("patrons", 1), ("tickets", 2)])
+def test_rekeying_leaves_no_orphans(spark, sf0001, parent, references):
+    t = Tables(spark, sf0001)
+    key = quality.first_column(t[parent])
+    mapping = t[parent].select(F.col(key).alias("old_id"), F.concat(F.lit("rk-"), key).alias("new_id"))
+    res = quality.cascade_rekey(t, mapping, parent)
+    changed = {r.table_name: r.rows_changed for r in res.pop("changed").collect()}
+    assert len(changed) == references + 1 and all(changed.values())
+    before = quality.orphan_rows(t).groupBy("rule").count().collect()
+    after = quality.orphan_rows({**t.all(), **res}).groupBy("rule").count().collect()
+    assert sorted(before) == sorted(after)
+
+
 def test_merging_accounts_again_merges_nothing(spark, sf001):
     out = _fresh()
     merged = orders.merge_patron_accounts(spark, sf001, out_dir=out)

@@ -123,18 +123,16 @@ def usage_of(tickets: DataFrame, lines: DataFrame, bill: DataFrame) -> DataFrame
     quantity_used = max(1, quantity * max(1, per_sale)).  Lines with a null
     item id, or whose ticket is unknown, drop out.  ``tickets`` may be any
     subset of tickets (for example one date range): only their lines are used.
-    Further columns of the bill of materials are kept.
     """
     t = tickets_once(tickets).select("order_id", "order_ts")
     sold = (lines_once(lines).where(F.col("item_id").isNotNull())
             .select(F.col("id").alias("line_id"), "order_id", "item_id", "quantity")
             .join(t, "order_id"))
-    more = [c for c in bill.columns if c not in ("item_id", "inventory_id", "per_sale")]
     return (sold.join(bill, "item_id")
             .select("line_id", "order_id", F.col("item_id").alias("menu_item_id"),
                     "inventory_id", F.col("order_ts").alias("usage_time"),
                     utc_date("order_ts").alias("business_date"),
-                    _quantity_used().alias("quantity_used"), *more))
+                    _quantity_used().alias("quantity_used")))
 
 
 def _quantity_used() -> Column:
@@ -156,19 +154,30 @@ def usage_totals(tickets: DataFrame, lines: DataFrame, recipes: DataFrame,
         "inventory_id", (F.col("n_lines") * _quantity_used()).alias("quantity_used"))
 
 
-def new_usage(log: DataFrame, tickets: DataFrame, lines: DataFrame, recipes: DataFrame,
-              links: DataFrame) -> DataFrame:
-    """Usage rows, with ids, of the lines that the usage log doesn't hold yet.
+def new_sales(handled: DataFrame, tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines (line_id, business_date, order_id, item_id, quantity, order_ts) that the ledger ``handled`` doesn't hold.
+
+    The ledger is laid out by date and has (business_date, line_id) of every line
+    looked at before, with usage or without.
+    """
+    sold = lines_once(lines.select("id", "order_id", "item_id", "quantity")).join(
+        tickets_once(tickets, ["order_ts"]), "order_id")
+    return (sold.withColumnRenamed("id", "line_id").withColumn("business_date", utc_date("order_ts"))
+            .join(handled, ["business_date", "line_id"], "left_anti"))
+
+
+def usage_with_ids(sales: DataFrame, recipes: DataFrame, links: DataFrame) -> DataFrame:
+    """The usage rows of ``new_sales``, each with an id.
 
     Rows of the bill that repeat a unit are numbered, so that each of them has
     its own id on every run.
     """
     same = Window.partitionBy("item_id", "inventory_id").orderBy("per_sale")
     bill = bill_of_materials(recipes, links).withColumn("bill_row", F.row_number().over(same))
-    fresh = lines.join(log.select(F.col("line_id").alias("id")), "id", "left_anti").select(*lines.columns)
-    return usage_of(tickets, fresh, bill).select(
-        uuid_from("line_id", "inventory_id", "bill_row").alias("usage_id"), "line_id", "usage_time", "business_date",
-        "order_id", "menu_item_id", "inventory_id", "quantity_used")
+    return sales.join(bill, "item_id").select(
+        uuid_from("line_id", "inventory_id", "bill_row").alias("usage_id"), F.col("order_ts").alias("usage_time"),
+        "business_date", "order_id", F.col("item_id").alias("menu_item_id"), "inventory_id",
+        _quantity_used().alias("quantity_used"))
 
 
 def tickets_between(tickets: DataFrame, start: dt.date | str, end: dt.date | str) -> DataFrame:

@@ -209,18 +209,21 @@ def flag_rows(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
 # Re-keying
 
 
-# Every (table, column) that refers to a menu item id, the item's own key first.
-ITEM_ID_COLUMNS: tuple[tuple[str, str], ...] = (
-    ("menu", "item_id"),
-    ("menu_links", "item_id"),
-    ("recipes", "menu_item_id"),
-    ("ticket_lines", "item_id"),
-)
+# Foreign keys that carry changes of ids; register events may outlive their ticket, so audits leave theirs out.
+REFERENCES: tuple[ForeignKey, ...] = (*FOREIGN_KEYS, ForeignKey("register_log", "order_id", "tickets", "order_id"))
+
+
+def key_columns(parent: str) -> list[tuple[str, str]]:
+    """The key column of ``parent`` and every (table, column) that refers to it, directly or through another key."""
+    found = [next((fk.parent, fk.parent_key) for fk in REFERENCES if fk.parent == parent)]
+    for table, column in found:
+        found += [(fk.table, fk.column) for fk in REFERENCES
+                  if (fk.parent, fk.parent_key) == (table, column) and (fk.table, fk.column) not in found]
+    return found
 
 
-def cascade_rekey(tables: Mapping[str, DataFrame], mapping: DataFrame,
-                  columns=ITEM_ID_COLUMNS) -> dict[str, DataFrame]:
-    """Carry old-to-new id changes into every table that refers to the ids.
+def cascade_rekey(tables: Mapping[str, DataFrame], mapping: DataFrame, parent: str = "menu") -> dict[str, DataFrame]:
+    """Carry changes of the ids of ``parent`` into every table that refers to them.
 
     ``mapping`` has columns old_id and new_id (one row per old id; it is
     master-data sized and joins by broadcast when small).  Returns each
@@ -229,7 +232,7 @@ def cascade_rekey(tables: Mapping[str, DataFrame], mapping: DataFrame,
     m = mapping.select("old_id", "new_id").dropDuplicates(["old_id"])
     out: dict[str, DataFrame] = {}
     counts = []
-    for table, col in columns:
+    for table, col in key_columns(parent):
         df = tables[table]
         joined = df.join(m, F.col(col) == F.col("old_id"), "left")
         out[table] = joined.select(*[

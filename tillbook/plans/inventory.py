@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillbook.operators import inventory
 from tillbook.plans.analytics import HISTORY_END, HISTORY_START, open_tables
 from tillbook.session import new_run_dir
 from tillbook.sources.sinks import write_table
+from tillbook.sources.versions import TableSet
 
 MENU_AVAILABILITY_SQL = """
 SELECT m.item_id, m.name, m.category, m.price, m.is_active,
@@ -92,26 +95,33 @@ def inventory_usage(spark: SparkSession, data_dir: str, usage_log: str | None =
     if usage_log is None:
         return _usage_by_name(spark, data_dir)
     t = open_tables(spark, data_dir)
-    logged = spark.read.parquet(usage_log).where(F.col("business_date").between(HISTORY_START, HISTORY_END))
+    logged = TableSet(spark, usage_log).read("usage").where(F.col("business_date").between(HISTORY_START, HISTORY_END))
     return inventory.inventory_usage(logged, t.stock_info)
 
 
-_LOG_COLUMNS = ("usage_id string, line_id string, usage_time timestamp, business_date date, order_id string, "
-                "menu_item_id string, inventory_id string, quantity_used int")
-
-
-def inventory_usage_log(spark: SparkSession, data_dir: str, usage_log: str | None = None) -> DataFrame:
+def inventory_usage_log(spark: SparkSession, data_dir: str, usage_log: str | None = None,
+                        since: dt.date | None = None) -> DataFrame:
     """Append the usage of new sales to the stored log and return the whole log.
 
-    A line is logged once, so running again adds nothing and later recipes leave
-    stored rows alone.  A line's rows are written by one task, into one file.
+    Next to the usage, the log keeps a ledger of all lines handled, so running again
+    adds nothing and a later recipe brings no usage for old sales.  Both are laid out
+    by date and grow in one commit.  With ``since``, only sales from that date on are
+    looked at, and only that part of the ledger is read.
     """
     t = open_tables(spark, data_dir)
-    path = usage_log or new_run_dir(spark, "inventory_usage_log")
-    spark.createDataFrame([], _LOG_COLUMNS).write.mode("ignore").parquet(path)
-    log = spark.read.schema(_LOG_COLUMNS).parquet(path)
-    write_table(inventory.new_usage(log, t.tickets, t.ticket_lines, t.recipes, t.menu_links), path, "append")
-    return spark.read.schema(_LOG_COLUMNS).parquet(path).drop("line_id")
+    log = TableSet(spark, usage_log or new_run_dir(spark, "inventory_usage_log"))
+    tickets, handled = t.tickets, spark.createDataFrame([], "business_date date, line_id string")
+    if log.names():
+        handled = log.read("handled")
+    if since is not None:
+        tickets = inventory.tickets_between(tickets, since, dt.date.max - dt.timedelta(days=1))
+        handled = handled.where(F.col("business_date") >= F.lit(since))
+    sales = write_table(inventory.new_sales(handled, tickets, t.ticket_lines), new_run_dir(spark, "new_sales"))
+    by_date = ["business_date"]
+    log.commit(appended={"usage": inventory.usage_with_ids(sales, t.recipes, t.menu_links),
+                         "handled": sales.select("business_date", "line_id")},
+               partition_by={"usage": by_date, "handled": by_date})
+    return log.read("usage")
 
 
 INVENTORY_USAGE_CHART_SQL = f"""

@@ -11,7 +11,7 @@ from tillbook.functions import day_range
 from tillbook.operators import register
 from tillbook.plans.analytics import HISTORY_END, HISTORY_START, open_tables
 from tillbook.session import new_run_dir
-from tillbook.sources.sinks import write_table
+from tillbook.sources.versions import TableSet
 
 # Register events run one day past the ticket history (late closes).
 REGISTER_END = "2024-04-01"
@@ -133,15 +133,14 @@ WHERE z.report_date IN (SELECT business_date FROM fresh)
 
 def close_days(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                as_of: dt.datetime = CLOSE_AS_OF) -> DataFrame:
-    """Close every open register date; write the new day_closes and register_log tables."""
+    """Close every open register date; the new day_closes and register_log appear together in ``out_dir``."""
     t = open_tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "close_days")
     dates = t.register_log.select("business_date").distinct()
     result = register.close_days(t.register_log, t.day_closes, dates, as_of)
-    closed = write_table(result["closed"], f"{out}/closed")
-    write_table(result["day_closes"], f"{out}/day_closes")
-    write_table(result["register_log"], f"{out}/register_log")
-    return closed
+    tables = TableSet(spark, out)
+    tables.commit({name: result[name] for name in ("closed", "day_closes", "register_log")})
+    return tables.read("closed")
 
 
 REOPEN_DAYS_SQL = """
@@ -158,15 +157,14 @@ FROM t LEFT JOIN s USING (order_id)
 
 
 def reopen_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reopen every closed date; write the new day_closes and register_log tables."""
+    """Reopen every closed date; the new day_closes and register_log appear together in ``out_dir``."""
     t = open_tables(spark, data_dir)
     out = out_dir or new_run_dir(spark, "reopen_days")
     dates = t.day_closes.select(F.col("report_date").alias("business_date")).distinct()
     result = register.reopen_days(t.day_closes, t.register_log, t.tickets, t.ticket_lines, dates)
-    rebuilt = write_table(result["rebuilt"], f"{out}/rebuilt")
-    write_table(result["day_closes"], f"{out}/day_closes")
-    write_table(result["register_log"], f"{out}/register_log")
-    return rebuilt
+    tables = TableSet(spark, out)
+    tables.commit({name: result[name] for name in ("rebuilt", "day_closes", "register_log")})
+    return tables.read("rebuilt")
 
 
 STAFF_REGISTER_REVIEW_SQL = f"""

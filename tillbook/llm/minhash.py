@@ -7,9 +7,9 @@ whole band of coordinates are candidates, and a link is kept only when the full
 sets reach the wanted Jaccard similarity.
 
 Equal sets are one node from the start, and a bucket of similar sets is never
-expanded into pairs.  Every set is first compared with the least member of its
-buckets, which joins the bulk of a group.  Buckets that then still hold
-several components are cut into blocks, and a task compares the signatures of
+expanded into pairs.  Every set is first compared with one member of its
+buckets, which joins the bulk of a group; buckets that still hold several
+components then get other hubs, as long as these link many.  What is left is cut into blocks, and a task compares the signatures of
 two blocks; only pairs of different components whose signatures come near the
 similarity go on to the exact comparison.
 
@@ -40,6 +40,8 @@ SIMILARITY = 75
 COORDINATES = 1024
 SLACK = 0.061
 BLOCK = 256
+# Hubs take further turns while each links at least one in so many of the open sets.
+WORTH_A_TURN = 10
 
 
 def _permute(x: np.ndarray, out: np.ndarray, spare: np.ndarray, by: tuple[int, int]) -> np.ndarray:
@@ -176,24 +178,31 @@ def set_components(docs: DataFrame, signed: DataFrame, similarity: int = SIMILAR
 
     first = members.groupBy(F.col("set_id").alias("a")).agg(F.min("hub").alias("b")).where("a <> b")
     links = stored(_confirmed(first, full, similarity), "minhash")
-    members = stored(_undecided(members, components(links)), "minhash")
-    hubs = members.where(F.col("component") != F.col("hub.component")) \
-        .where(100 * F.least("n", "hub.n") >= similarity * F.greatest("n", "hub.n")) \
-        .select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b")).distinct()
-    links = stored(links.union(_confirmed(hubs, full, similarity)), "minhash")
-    rest = _undecided(members, components(links)).join(sets.select("set_id", "signature"), "set_id")
+    turn, linked, open_sets = 0, 1, 1
+    # Another hub joins most of what the last one left; the few sets left at the end are compared in blocks.
+    while linked * WORTH_A_TURN >= open_sets > 0:
+        turn += 1
+        members = stored(_undecided(members, components(links), turn), "minhash")
+        hubs = members.where(F.col("component") != F.col("hub.component")) \
+            .where(100 * F.least("n", "hub.n") >= similarity * F.greatest("n", "hub.n")) \
+            .select(F.greatest("set_id", "hub.set_id").alias("a"), F.least("set_id", "hub.set_id").alias("b")).distinct()
+        found = stored(_confirmed(hubs, full, similarity), "minhash")
+        linked, open_sets = found.count(), members.select("set_id").distinct().count()
+        links = links.union(found)
+    links = stored(links, "minhash")
+    rest = _undecided(members, components(links), turn).join(sets.select("set_id", "signature"), "set_id")
     pairs = _block_pairs(rest).mapInArrow(_similar(similarity), "a long, b long").distinct()
     return components(links.union(_confirmed(pairs, full, similarity)))
 
 
-def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members of bands that hold several components, with their band's least member as hub."""
+def _undecided(members: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """The members of bands that hold several components, with a hub for each band that changes by ``turn``."""
     placed = members.select("band", "set_id", "n") \
         .join(found.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id"))
     mixed = placed.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"),
-        F.min(F.struct("set_id", "n", "component")).alias("hub")).where("low < high")
+        F.min_by(F.struct("set_id", "n", "component"), F.xxhash64("set_id", F.lit(turn))).alias("hub")).where("low < high")
     return placed.join(mixed.select("band", "hub"), "band")
 
 

@@ -143,12 +143,13 @@ def learn_from_documents(docs: DataFrame, rows: int = TRAINING_ROWS) -> tuple[li
     """The model of about ``rows`` labelled documents outside the held-out part, as many of each language as there are.
 
     Each language may take an equal part of ``rows``, so a rare one keeps all of its documents.
+    The broadcast sizes are one number per language, far less than the model itself holds.
     """
     usable = docs.where(~held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     sizes = usable.groupBy("lang").agg(F.count("*").alias("size"))
     part = F.lit(rows) / F.greatest(F.lit(1), sizes.agg(F.count("*")).scalar())
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part / F.col("size") * 1_000_000
-    return learn(usable.join(sizes, "lang").where(chosen))
+    return learn(usable.join(F.broadcast(sizes), "lang").where(chosen))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

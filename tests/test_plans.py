@@ -17,6 +17,7 @@ import pytest
 from tillbook.operators import inventory, orders, posting
 from tillbook.plans import analytics, inventory as inventory_jobs, orders as order_jobs
 from tillbook.plans import quality, register
+from tillbook.session import new_run_dir
 from tillbook.sources import Tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -68,9 +69,12 @@ def test_operators_behind_written_results(spark, sf001):
     assert_jvm_only(plan_text(inventory.first_crossings(usage, t.stock_units, t.stock_info,
                                                         t.menu_links)))
     assert_jvm_only(plan_text(orders.customer_loyalty(t.patrons, t.tickets)))
-    rows, _ = posting._admission_rows(t.tickets, t.ticket_lines, t.menu_links, t.recipes,
-                                      t.stock_units)
-    assert_jvm_only(plan_text(rows))
+    # admission is JVM-only too, but for the bounded block that it decides in sequence
+    sold = t.ticket_lines.join(t.tickets.select("order_id", "order_ts"), "order_id")
+    rows, _ = posting._admission_rows(sold, t.menu_links, t.recipes, t.stock_units, new_run_dir(spark, "test_plans"), False)
+    still_open = posting._open_rows(rows)
+    assert_jvm_only(plan_text(still_open))
+    assert_jvm_only(plan_text(posting._decided_by_bounds(still_open)))
 
 
 def test_scans_read_only_used_columns(spark, sf001):

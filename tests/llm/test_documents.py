@@ -85,17 +85,36 @@ def test_passages_hidden_by_a_common_line(spark):
         assert found == wanted
 
 
+def test_nearly_equal_passages_are_found(spark):
+    """Passages with a few changed words, in texts that are otherwise different; the last two share too little."""
+    rows, near = [], []
+    for k in range(60):
+        passage = prose(9000 + k, 70)
+        changed = [*passage[:20], "new", *passage[21:45], "other", *passage[46:]]
+        near.append([" ".join(prose(20000 + 10 * k + i, 300) + p + prose(30000 + 10 * k + i, 150))
+                     for i, p in enumerate((passage, changed))])
+        rows += near[-1]
+    line = prose(5, 30)
+    rows += [" ".join(prose(40000 + i, 60) + line + prose(50000 + i, 60)) for i in range(2)]
+    keys = {r.text: r.text_key for r in minhash_keyed(spark.createDataFrame([(r,) for r in rows], "text string")).collect()}
+    found = passages.repeated_spans(minhash_keyed(spark.createDataFrame([(r,) for r in rows], "text string"))).collect()
+    spans = {r.text_key: (r.start, r.end) for r in found}
+    hit = [pair for pair in near if all(keys[t] in spans for t in pair)]
+    assert len(hit) >= 0.9 * len(near)
+    assert all(295 <= start <= 325 and 345 <= end <= 375 for start, end in spans.values())
+    assert not {keys[t] for t in rows[-2:]} & set(spans)
+
+
 def minhash_keyed(docs):
     return decontaminate.keyed(docs.select("text"))
 
 
 def test_compact_windows_hold_every_wide_passage():
     values = np.random.default_rng(1).integers(0, 2**63, 300, dtype=np.uint64)
-    at = set(passages.compact_windows(values, np.array([0, 100, 100, 300]), 20).tolist())
+    found = passages.compact_windows(values, np.array([0, 100, 100]), np.array([100, 100, 300]), 20)
+    least = [(b, at) for first, last, at in zip(*found, strict=True) for b in range(first, last + 1)]
     ranked = values >> np.uint64(9)
-    for low, high in ((0, 100), (100, 300)):
-        for b in range(low, high - 19):
-            assert b + int(ranked[b:b + 20].argmin()) in at
+    assert least == [(b, b + int(ranked[b:b + 20].argmin())) for b in (*range(81), *range(100, 281))]
 
 
 def test_contamination_equals_a_scan(spark, docs):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import java_trim, tickets_once
+from tillbook.functions import java_trim, tickets_once, utc_date
 
 
 def kept_accounts(patrons: DataFrame) -> DataFrame:
@@ -69,3 +69,23 @@ def bought_together(lines: DataFrame) -> DataFrame:
             .select("item_a", "item_b", "baskets_both", "baskets_a", "baskets_b",
                     (F.col("baskets_both").cast("double") * total
                      / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift")))
+
+
+def retention(tickets: DataFrame) -> DataFrame:
+    """How many customers of each first month buy again in every month since.
+
+    A customer's months are a set, gathered in one shuffle that also absorbs
+    repeated deliveries and a guest with very many tickets.
+    """
+    month = F.trunc(utc_date("order_ts"), "month")
+    months = (tickets.where("customer_id IS NOT NULL AND order_ts IS NOT NULL")
+              .select("customer_id", month.alias("month")))
+    active = (months.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+              .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count("*").alias("active")))
+    until = months.agg(F.max("month")).scalar()
+    grid = active.where("month = cohort_month").select(
+        "cohort_month", F.col("active").alias("customers"),
+        F.posexplode(F.sequence("cohort_month", until, F.expr("INTERVAL 1 MONTH"))).alias("months_after", "month"))
+    return grid.join(active, ["cohort_month", "month"], "left").select(
+        "cohort_month", "months_after", "customers", F.coalesce("active", F.lit(0)).alias("active"))

@@ -351,3 +351,35 @@ def clear_on_menu(info: DataFrame, inventory_ids: DataFrame) -> DataFrame:
     return (info.join(hit, "inventory_id", "left")
             .withColumn("is_on_menu", F.when(F.col("_hit"), F.lit(False)).otherwise(F.col("is_on_menu")))
             .select(*info.columns))
+
+
+# --------------------------------------------------------------------------
+# Physical counts
+# --------------------------------------------------------------------------
+
+def count_variance(counts: DataFrame, purchases: DataFrame, usage: DataFrame) -> DataFrame:
+    """What each physical count lacks of the stock that purchases and sales leave since the one before.
+
+    A count holds for the end of its UTC date; the latest of a date stands.  Purchases
+    and usage are summed per unit and date first, so even the busiest unit has one
+    row per day when running totals are taken.
+    """
+    day = utc_date("counted_at")
+    standing = (counts.where("inventory_id IS NOT NULL AND counted_at IS NOT NULL").groupBy("inventory_id", day.alias("day"))
+                .agg(F.max(F.struct("counted_at", "count_id", "quantity")).alias("count")))
+    bought = (purchases.dropDuplicates(["purchase_id"]).groupBy("inventory_id", F.col("purchase_date").alias("day"))
+              .agg(F.sum("quantity").alias("purchased")))
+    used = usage.groupBy("inventory_id", F.col("business_date").alias("day")).agg(F.sum("quantity_used").alias("used"))
+    days = (standing.unionByName(bought, allowMissingColumns=True).unionByName(used, allowMissingColumns=True)
+            .groupBy("inventory_id", "day").agg(F.max("count").alias("count"), F.sum("purchased").alias("purchased"),
+                                                F.sum("used").alias("used")))
+    unit = Window.partitionBy("inventory_id").orderBy("day")
+    so_far = days.select("inventory_id", "day", "count", *[
+        F.coalesce(F.sum(c).over(unit), F.lit(0)).alias(c) for c in ("purchased", "used")]).where("count IS NOT NULL")
+    since = so_far.select(
+        "inventory_id", F.col("day").alias("counted_on"), F.lag("day").over(unit).alias("previous_on"),
+        *[(F.col(c) - F.lag(c).over(unit)).alias(c) for c in ("purchased", "used")],
+        F.lag("count.quantity").over(unit).alias("before"), F.col("count.quantity").alias("counted")).where("previous_on IS NOT NULL")
+    expected = F.col("before") + F.col("purchased") - F.col("used")
+    return since.select("inventory_id", "counted_on", "previous_on", "purchased", "used", expected.alias("expected"),
+                        "counted", (expected - F.col("counted")).alias("missing"))

@@ -246,3 +246,28 @@ def auto_delist(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     write_table(inventory.deactivate_items(t.menu, hits), f"{out}/menu")
     write_table(inventory.clear_on_menu(t.stock_info, hits), f"{out}/stock_info")
     return hits
+
+
+STOCK_COUNT_VARIANCE_SQL = f"""
+WITH c AS (SELECT inventory_id, CAST(timezone('UTC', counted_at) AS DATE) AS counted_on,
+                  arg_max(quantity, (counted_at, count_id)) AS counted
+           FROM stock_counts WHERE inventory_id IS NOT NULL AND counted_at IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT *, lag(counted_on) OVER w AS previous_on, lag(counted) OVER w AS before
+      FROM c WINDOW w AS (PARTITION BY inventory_id ORDER BY counted_on)),
+f AS (SELECT inventory_id, purchase_date AS day, quantity AS purchased, 0 AS used
+      FROM (SELECT DISTINCT ON (purchase_id) * FROM purchases)
+      UNION ALL SELECT inventory_id, business_date, 0, quantity_used FROM {_USAGE}),
+t AS (SELECT s.inventory_id, counted_on, previous_on, before, counted, CAST(COALESCE(SUM(purchased), 0) AS BIGINT) AS purchased,
+             CAST(COALESCE(SUM(used), 0) AS BIGINT) AS used
+      FROM s LEFT JOIN f ON f.inventory_id = s.inventory_id AND f.day > previous_on AND f.day <= counted_on
+      WHERE previous_on IS NOT NULL GROUP BY ALL)
+SELECT inventory_id, counted_on, previous_on, purchased, used, before + purchased - used AS expected, counted,
+       before + purchased - used - counted AS missing FROM t
+"""
+
+
+def stock_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each physical count with the stock it should find, to see waste, theft and wrong recipes."""
+    t = open_tables(spark, data_dir)
+    usage = inventory.explode_usage(t.tickets, t.ticket_lines, t.recipes, t.menu_links)
+    return inventory.count_variance(t.stock_counts, t.purchases, usage)

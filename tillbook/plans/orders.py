@@ -189,3 +189,21 @@ def merge_patron_accounts(spark: SparkSession, data_dir: str, out_dir: str | Non
     write_table(customers.merged_patrons(t.patrons, merged), f"{out}/patrons")
     write_table(customers.move_tickets(t.tickets, kept), f"{out}/tickets")
     return merged
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', timezone('UTC', order_ts)) AS DATE) AS month
+           FROM tickets WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY 1),
+c AS (SELECT cohort_month, COUNT(*) AS customers FROM f GROUP BY 1),
+a AS (SELECT cohort_month, datediff('month', cohort_month, month) AS n, COUNT(*) AS active
+      FROM m JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT c.cohort_month, CAST(g.n AS INTEGER) AS months_after, c.customers, COALESCE(a.active, 0) AS active
+FROM c JOIN range(0, 1200) g(n) ON g.n <= datediff('month', c.cohort_month, (SELECT max(month) FROM m))
+LEFT JOIN a ON a.cohort_month = c.cohort_month AND a.n = g.n
+"""
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers come back in the months after their first purchase."""
+    return customers.retention(open_tables(spark, data_dir).tickets)

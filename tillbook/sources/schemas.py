@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve point-of-sale tables.
+"""Declared schemas of the point-of-sale and stock-room tables.
 
 Ids are lower-case hyphenated UUID text, money is decimal with two places,
 times are UTC instants and business dates are dates.
@@ -88,6 +88,16 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Stock-room records, which stand beside the point-of-sale tables.
+SCHEMAS["purchases"] = _struct(
+    ("purchase_id", StringType()), ("inventory_id", StringType()), ("purchase_date", DateType()),
+    ("quantity", IntegerType()), ("unit_cost", MONEY),
+)
+SCHEMAS["stock_counts"] = _struct(
+    ("count_id", StringType()), ("inventory_id", StringType()), ("counted_at", TimestampType()),
+    ("quantity", IntegerType()),
+)
+
 # Load order for writers: a table comes after every table it refers to.
 PARENTS_FIRST: tuple[str, ...] = (
     "staff", "patrons", "menu", "stock_units",

@@ -91,20 +91,14 @@ def stream_sales_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _watch_stock(spark: SparkSession, data_dir: str, out: str, feeds: dict[str, str] | None,
                  max_files: int | None, retention: dt.timedelta) -> live.StockWatch:
-    """Match lines with their tickets, then keep alerts, menu and stock metadata current.
-
-    Two queries with a stored table between them: ``{out}/sold`` gets each line when
-    both it and its ticket have arrived.
-    """
+    """Match lines with their tickets and keep alerts, menu and stock metadata current."""
     use_utc(spark)
     t = Tables(spark, data_dir)
-    sold = live.sold_lines(_feed(spark, data_dir, "tickets", feeds, max_files),
-                           _feed(spark, data_dir, "ticket_lines", feeds, max_files), retention)
-    _run(sold.writeStream.format("parquet").option("path", f"{out}/sold").outputMode("append"), f"{out}/checkpoint-sold")
     names = ("menu", "menu_links", "recipes", "stock_units", "stock_info")
-    watch = live.StockWatch({name: t[name] for name in names}, f"{out}/stock")
-    _run(spark.readStream.schema(live.SOLD_LINES).parquet(f"{out}/sold").writeStream.foreachBatch(watch),
-         f"{out}/checkpoint-stock")
+    watch = live.StockWatch(spark, {name: t[name] for name in names}, f"{out}/stock", retention)
+    arriving = live.tickets_and_lines(_feed(spark, data_dir, "tickets", feeds, max_files),
+                                      _feed(spark, data_dir, "ticket_lines", feeds, max_files))
+    _run(arriving.writeStream.foreachBatch(watch), f"{out}/checkpoint")
     return watch
 
 

@@ -9,15 +9,12 @@ aggregation state per event-time window so that closed windows are evicted.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tillbook.functions import tickets_once
 from tillbook.operators.inventory import (
     bill_of_materials, clear_on_menu, crossing_hours, crossing_rows, deactivate_items, watched_units,
 )
@@ -72,95 +69,91 @@ def sales_history_from_windows(windows: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Lines and their tickets
-
-SOLD_LINES = "id string, order_id string, item_id string, quantity int, order_ts timestamp"
-_WAITING = "order_ms long, since long, seen array<string>, ids array<string>, items array<string>, quantities array<int>"
-
-
-def _match_fn(retention_ms: int):
-    """State function of one order: holds lines until their ticket arrives.
+# Stock alerts and delisting
 
-    State: the ticket's time (once known), the ids of all lines seen, and the lines
-    that wait.  A timer clears the state ``retention`` after the ticket's time, or
-    after the stream's time when the first line came, if no ticket ever did.
-    """
-    def fn(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentWatermarkMs()
-        order_ms, since, *lists = state.get if state.exists else (None, now, [], [], [], [])
-        seen, ids, items, quantities = map(list, lists)
-        if state.hasTimedOut:
-            if order_ms is not None or since > 0:
-                state.remove()
-                return
-            since = now  # the first lines came before the stream had a time
-        else:
-            for frame in frames:
-                for line, item, quantity, at in zip(*[frame[c] for c in ("id", "item_id", "quantity", "order_ts")], strict=True):
-                    if line is None:
-                        order_ms = at.value // 1_000_000
-                    elif line not in seen:
-                        seen.append(line)
-                        ids.append(line)
-                        items.append(item)
-                        quantities.append(int(quantity))
-        if order_ms is not None and ids:
-            yield pd.DataFrame({"id": ids, "order_id": key[0], "item_id": items, "quantity": quantities,
-                                "order_ts": pd.Timestamp(order_ms, unit="ms")})
-            ids, items, quantities = [], [], []
-        state.update((order_ms, since, seen, ids, items, quantities))
-        state.setTimeoutTimestamp(max(order_ms or since, now) + retention_ms)
-    return fn
-
-
-def sold_lines(tickets: DataFrame, lines: DataFrame, retention: dt.timedelta) -> DataFrame:
-    """Each line with an item once, stamped with its ticket's time, when both streams have brought their part."""
-    none = [F.lit(None).cast(t).alias(c) for c, t in (("id", "string"), ("item_id", "string"), ("quantity", "int"))]
-    both = tickets.select("order_id", *none, "order_ts").unionByName(
-        lines.where(F.col("item_id").isNotNull()).select("order_id", "id", "item_id", "quantity",
-                                                         F.lit(None).cast("timestamp").alias("order_ts")))
-    return both.withWatermark("order_ts", LATENESS).groupBy("order_id").applyInPandasWithState(
-        _match_fn(int(retention.total_seconds() * 1000)), SOLD_LINES, _WAITING, "append",
-        GroupStateTimeout.EventTimeTimeout)
+_ARRIVED = "order_id string, id string, item_id string, quantity int, order_ts timestamp, batch_id long"
+_LINES = """order_id string, id string, item_id string, quantity int, since timestamp, order_ts timestamp,
+    uses array<struct<inventory_id: string, quantity_used: int>>, month date, batch_id long"""
 
 
-# --------------------------------------------------------------------------
-# Stock alerts and delisting
+def tickets_and_lines(tickets: DataFrame, lines: DataFrame) -> DataFrame:
+    """Both feeds as one stream; only the rows of tickets have ``order_ts``."""
+    return tickets.select("order_id", "order_ts").unionByName(
+        lines.where(F.col("item_id").isNotNull()).select("order_id", "id", "item_id", "quantity"), allowMissingColumns=True) \
+        .select("order_id", "id", "item_id", "quantity", "order_ts")
 
 
 class StockWatch:
     """``foreachBatch`` handler that keeps alerts, menu and stock metadata current with the lines sold.
 
-    Batch N adds its usage rows, laid out by date, and their sums per unit and hour.
-    The sums of all batches give the hour in which a unit reaches its minimum, and only the rows
-    of such hours are read again, so the alerts are exact in whatever order sales
-    arrive.  A replayed batch overwrites its own folders.  The tables after batch N
-    are ``{root}/{alerts, menu, stock_info}/batch_id=N``.
+    It takes the stream of ``tickets_and_lines``.  Batch N stores each line once, in
+    the batch that has both it and its ticket, with what it uses of each watched unit
+    and laid out by month; lines without a ticket have no month and wait for the next
+    batch.  Their sums per unit and hour are stored too.  The sums of all batches give
+    the hour in which a unit reaches its minimum, and only the lines of such hours are
+    looked at again, so the alerts are exact in whatever order sales arrive.  A replayed
+    batch overwrites its own folders.  The tables after batch N are
+    ``{root}/{alerts, menu, stock_info}/batch_id=N``.
+
+    A line waits for its ticket, and a ticket for further lines, for ``retention`` in
+    the time of the sales.
     """
 
-    def __init__(self, tables: dict[str, DataFrame], root: str):
+    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], root: str, retention: dt.timedelta):
+        self.spark = spark
         self.tables = tables
         self.root = root.rstrip("/")
+        self.retention = retention
+
+    def _sold(self, batch: DataFrame, batch_id: int, units: DataFrame) -> None:
+        """Store the lines whose ticket is known by now, and those that still wait."""
+        write_table(batch, f"{self.root}/arrived/batch_id={batch_id}")
+        arrived = self.spark.read.schema(_ARRIVED).parquet(f"{self.root}/arrived").where(F.col("batch_id") <= batch_id)
+        new = F.col("batch_id") == batch_id
+        newest, oldest = arrived.agg(F.max("order_ts"), F.min(F.when(new, F.col("order_ts")))).first()
+        since = F.lit(newest).cast("timestamp")
+        limit = F.lit(newest and newest - self.retention).cast("timestamp")
+        tickets = arrived.where(F.col("order_ts").isNotNull() & (new | (F.col("order_ts") >= limit)))
+        lines = arrived.where(new & F.col("order_ts").isNull()).select("order_id", "id", "item_id", "quantity", since.alias("since"))
+        if batch_id:
+            before = self.spark.read.schema(_LINES).parquet(f"{self.root}/lines")
+            lines = lines.unionByName(before.where((F.col("batch_id") == batch_id - 1) & F.col("month").isNull())
+                                      .select("order_id", "id", "item_id", "quantity", F.coalesce("since", since).alias("since")))
+        lines = lines.repartition("order_id").groupBy("order_id", "id", "item_id") \
+            .agg(F.first("quantity").alias("quantity"), F.min("since").alias("since"))
+        bill = bill_of_materials(self.tables["recipes"], self.tables["menu_links"]) \
+            .join(units.select("inventory_id"), "inventory_id", "left_semi") \
+            .groupBy("item_id").agg(F.collect_list(F.struct("inventory_id", "per_sale")).alias("bill"))
+        uses = F.transform("bill", lambda b: F.struct(
+            b.inventory_id.alias("inventory_id"),
+            F.greatest(F.lit(1), F.col("quantity") * F.greatest(F.lit(1), b.per_sale)).cast("int").alias("quantity_used")))
+        rows = (lines.join(tickets_once(tickets, ["order_ts"]), "order_id", "left")
+                .where(F.col("order_ts").isNotNull() | F.col("since").isNull() | (F.col("since") >= limit))
+                .join(bill, "item_id")
+                .select("order_id", "id", "item_id", "quantity", "since", "order_ts", uses.alias("uses"),
+                        F.trunc("order_ts", "month").alias("month")))
+        if batch_id:
+            first = F.trunc(F.least(limit, F.lit(oldest).cast("timestamp")), "month")
+            known = before.where((F.col("batch_id") < batch_id) & (F.col("month") >= first))
+            rows = rows.join(known.select("order_id", "id"), ["order_id", "id"], "left_anti")
+        write_table(rows.hint("rebalance", "month"), f"{self.root}/lines/batch_id={batch_id}", partition_by=["month"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        t, spark = self.tables, batch.sparkSession
+        t = self.tables
         units = watched_units(t["stock_units"], t["stock_info"])
-        used = F.greatest(F.lit(1), F.col("quantity") * F.greatest(F.lit(1), F.col("per_sale")))
-        usage = (batch.join(bill_of_materials(t["recipes"], t["menu_links"]), "item_id")
-                 .join(units.select("inventory_id"), "inventory_id", "left_semi")
-                 .select("inventory_id", "order_id", F.col("id").alias("line_id"), F.col("order_ts").alias("usage_time"),
-                         used.cast("int").alias("quantity_used"), F.date_trunc("hour", "order_ts").alias("hour"),
-                         F.to_date("order_ts").alias("day")))
-        usage = write_table(usage, f"{self.root}/usage/batch_id={batch_id}", partition_by=["day"])
-        write_table(usage.groupBy("inventory_id", "hour").agg(F.sum("quantity_used").alias("h_used")),
-                    f"{self.root}/hourly/batch_id={batch_id}")
+        self._sold(batch, batch_id, units)
+        lines = self.spark.read.schema(_LINES).parquet(f"{self.root}/lines").where(F.col("month").isNotNull())
+        usage = lines.select("order_id", F.col("id").alias("line_id"), F.col("order_ts").alias("usage_time"), "month", "batch_id",
+                             F.date_trunc("hour", "order_ts").alias("hour"), F.inline("uses"))
+        write_table(usage.where(F.col("batch_id") == batch_id).groupBy("inventory_id", "hour")
+                    .agg(F.sum("quantity_used").alias("h_used")), f"{self.root}/hourly/batch_id={batch_id}")
         so_far = F.col("batch_id") <= batch_id
-        hourly = spark.read.parquet(f"{self.root}/hourly").where(so_far) \
-            .groupBy("inventory_id", "hour").agg(F.sum("h_used").alias("h_used"))
-        hours = crossing_hours(hourly, units).withColumn("day", F.to_date("hour"))
-        stored = StructType([*usage.schema.fields, StructField("batch_id", LongType())])
-        rows = spark.read.schema(stored).parquet(f"{self.root}/usage").where(so_far).join(hours.select("day").distinct(), "day", "left_semi")
-        alerts = write_table(crossing_rows(rows, hours.drop("day"), t["menu_links"]), f"{self.root}/alerts/batch_id={batch_id}")
+        hourly = self.spark.read.schema("inventory_id string, hour timestamp, h_used long, batch_id long") \
+            .parquet(f"{self.root}/hourly").where(so_far).groupBy("inventory_id", "hour").agg(F.sum("h_used").alias("h_used"))
+        hours = write_table(crossing_hours(hourly, units), f"{self.root}/hours/batch_id={batch_id}")
+        months = hours.select(F.trunc("hour", "month").alias("month")).distinct()
+        rows = usage.where(so_far).join(months, "month", "left_semi")
+        alerts = write_table(crossing_rows(rows, hours, t["menu_links"]), f"{self.root}/alerts/batch_id={batch_id}")
         write_table(deactivate_items(t["menu"], alerts), f"{self.root}/menu/batch_id={batch_id}")
         write_table(clear_on_menu(t["stock_info"], alerts), f"{self.root}/stock_info/batch_id={batch_id}")
 

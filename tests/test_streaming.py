@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tillbook.plans import analytics, inventory, register
-from tillbook.streaming import jobs
+from tillbook.streaming import jobs, live
+from tillbook.streaming.feeds import read_feed
 
 PARTS = 6
 
@@ -84,6 +85,24 @@ def test_stock_streams_equal_batch_when_lines_come_first(spark, sf0001):
     assert_same(run(jobs.stream_delist_items), con, LISTED_SQL)
 
 
+def test_stock_alerts_do_not_depend_on_the_order_of_arrival(spark, sf0001):
+    """The newest tickets land first, months before the oldest, and every line lands twice."""
+    feeds = {t: tempfile.mkdtemp(prefix=f"feed-{t}-") for t in ("tickets", "ticket_lines")}
+    tickets = pq.read_table(os.path.join(sf0001, "tickets.parquet")).sort_by([("order_ts", "descending")])
+    half = tickets.num_rows // 2
+    for i in range(2):
+        for table, rows in (("tickets", tickets.slice(i * half, half + i)),
+                            ("ticket_lines", pq.read_table(os.path.join(sf0001, "ticket_lines.parquet")))):
+            path = os.path.join(feeds[table], f"part-{i}.parquet")
+            pq.write_table(rows, path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    arriving = live.tickets_and_lines(*[read_feed(spark, feeds[t], t) for t in ("tickets", "ticket_lines")])
+    # orders are matched by joins of stored tables, not one at a time in Python
+    assert "Python" not in arriving._jdf.queryExecution().toString()
+    got = jobs.stream_stock_alerts(spark, sf0001, feeds=feeds, max_files_per_trigger=1)
+    assert_same(got, duck(sf0001), inventory.AUTO_DELIST_SQL)
+
+
 def test_stream_posting_posts_each_ticket_once(spark, sf0001):
     out = tempfile.mkdtemp(prefix="sink-post-")
     landing = tempfile.mkdtemp(prefix="feed-post-")

@@ -103,6 +103,15 @@ def test_stock_alerts_do_not_depend_on_the_order_of_arrival(spark, sf0001):
     assert_same(got, duck(sf0001), inventory.AUTO_DELIST_SQL)
 
 
+def test_stock_alerts_when_all_tickets_come_before_their_lines(spark, sf0001):
+    feeds = {t: tempfile.mkdtemp(prefix=f"feed-{t}-") for t in ("tickets", "ticket_lines")}
+    out = tempfile.mkdtemp(prefix="sink-stock-")
+    _land(sf0001, "tickets", feeds["tickets"], 0, PARTS)
+    assert jobs.stream_stock_alerts(spark, sf0001, out_dir=out, feeds=feeds).count() == 0
+    _land(sf0001, "ticket_lines", feeds["ticket_lines"], 0, PARTS)
+    assert_same(jobs.stream_stock_alerts(spark, sf0001, out_dir=out, feeds=feeds), duck(sf0001), inventory.AUTO_DELIST_SQL)
+
+
 def test_stream_posting_posts_each_ticket_once(spark, sf0001):
     out = tempfile.mkdtemp(prefix="sink-post-")
     landing = tempfile.mkdtemp(prefix="feed-post-")

@@ -109,7 +109,7 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     """Alert once per on-menu unit when arriving sales first leave it at or below its minimum.
 
     Tickets and lines are both streamed.  ``retention`` is how long, in the time of
-    the sales, a line waits for its ticket and a ticket for further lines.
+    the sales, a line waits for its ticket.
     """
     out = out_dir or new_run_dir(spark, "stream_stock_alerts")
     return _watch_stock(spark, data_dir, out, feeds, max_files_per_trigger, retention).latest(spark, "alerts")

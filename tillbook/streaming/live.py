@@ -95,8 +95,8 @@ class StockWatch:
     batch overwrites its own folders.  The tables after batch N are
     ``{root}/{alerts, menu, stock_info}/batch_id=N``.
 
-    A line waits for its ticket, and a ticket for further lines, for ``retention`` in
-    the time of the sales.
+    A line waits for its ticket for ``retention`` in the time of the sales; a ticket
+    takes lines however late they come.
     """
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], root: str, retention: dt.timedelta):
@@ -110,10 +110,10 @@ class StockWatch:
         write_table(batch, f"{self.root}/arrived/batch_id={batch_id}")
         arrived = self.spark.read.schema(_ARRIVED).parquet(f"{self.root}/arrived").where(F.col("batch_id") <= batch_id)
         new = F.col("batch_id") == batch_id
-        newest, oldest = arrived.agg(F.max("order_ts"), F.min(F.when(new, F.col("order_ts")))).first()
+        newest = arrived.agg(F.max("order_ts")).first()[0]
         since = F.lit(newest).cast("timestamp")
         limit = F.lit(newest and newest - self.retention).cast("timestamp")
-        tickets = arrived.where(F.col("order_ts").isNotNull() & (new | (F.col("order_ts") >= limit)))
+        tickets = arrived.where(F.col("order_ts").isNotNull())
         lines = arrived.where(new & F.col("order_ts").isNull()).select("order_id", "id", "item_id", "quantity", since.alias("since"))
         if batch_id:
             before = self.spark.read.schema(_LINES).parquet(f"{self.root}/lines")
@@ -133,8 +133,7 @@ class StockWatch:
                 .select("order_id", "id", "item_id", "quantity", "since", "order_ts", uses.alias("uses"),
                         F.trunc("order_ts", "month").alias("month")))
         if batch_id:
-            first = F.trunc(F.least(limit, F.lit(oldest).cast("timestamp")), "month")
-            known = before.where((F.col("batch_id") < batch_id) & (F.col("month") >= first))
+            known = before.where((F.col("batch_id") < batch_id) & F.col("month").isNotNull())
             rows = rows.join(known.select("order_id", "id"), ["order_id", "id"], "left_anti")
         write_table(rows.hint("rebalance", "month"), f"{self.root}/lines/batch_id={batch_id}", partition_by=["month"])
 

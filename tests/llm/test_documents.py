@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, decontaminate, language, minhash, passages, suffixes
+from tillbook.llm import bpe, decontaminate, language, minhash, passages, suffixes, tables
 
 SCHEMA = "doc_id long, text string, lang string, ids string, spans string"
 CAPITALS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -210,6 +210,24 @@ def test_repeated_bytes_go(docs):
     assert got == sorted((str(r.doc_id), left(r.text)) for r in rows)
 
 
+def test_strings_round_frequent_runs_are_found(docs, monkeypatch):
+    kept = [sorted((str(r.doc_id), r.kept) for r in suffixes.remove_repeats(docs).collect())]
+    monkeypatch.setattr(suffixes, "FREQUENT", 1)
+    kept.append(sorted((str(r.doc_id), r.kept) for r in suffixes.remove_repeats(docs).collect()))
+    assert kept[0] == kept[1]
+
+
+def test_finding_repeats_stores_less_than_the_texts(spark, tmp_path, monkeypatch):
+    # Made-up texts: each shares its middle with nine others.
+    draw = random.Random(5)
+    shared = ["".join(draw.choices("abcdefgh ", k=2000)) for _ in range(10)]
+    texts = ["".join(draw.choices("abcdefgh ", k=500)) + shared[k % 10] + str(k) for k in range(100)]
+    monkeypatch.setattr(tables, "new_run_dir", lambda _, job: str(tmp_path / job / str(draw.random())))
+    rows = suffixes.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(len(r.kept) <= 503 for r in rows)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

@@ -8,9 +8,12 @@ suffixes then meet in sampled ones after at most two bytes, so the rest is
 merged by those bytes and the names behind them, and equal neighbours are
 repeated strings.
 
-Only stretches that can hold a repeated string are sorted: any LENGTH bytes
-contain the least hash of their short runs, and a string can only repeat if that
-run does.  Equal texts are one text.  Null texts are empty.
+Equal strings need not be sorted among all others.  Any LENGTH bytes contain the
+least hash of their short runs, so equal strings have equal least runs in the
+same place.  Spark brings the pieces of text round equal runs together, and each
+group is sorted by itself.  Pieces round a run that occurs once are left out;
+those round a very frequent run are cut finer, and grouped by more bytes.  A task
+sends the bytes of equal pieces once, and two of them are sorted.  Equal texts are one text.  Null texts are empty.
 """
 
 from __future__ import annotations
@@ -19,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import bloom
 from tillbook.llm.tables import read, stored
-from tillbook.llm.words import buffer, mix, prefix_sums, rolling, slices
+from tillbook.llm.words import buffer, mix, prefix_sums, rolling, slices, span_hashes
 
 LENGTH = 200
 RUN = 50
@@ -32,115 +35,189 @@ RUN = 50
 FIRST = 6
 ROUNDS = 3
 COVERED = FIRST * 3 ** ROUNDS
+# Runs that occur more often are frequent; a piece round one holds the starts of up to FINE strings.
+FREQUENT = 10_000
+FINE = 16
+# Bytes sorted at once, unless one group has more.
+SORTED_BYTES = 1 << 20
+# Largest filter of repeated runs, in blocks of eight bytes.
+MOST_BLOCKS = 1 << 23
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the runs that are least in some LENGTH bytes of ``data``."""
-    hashes = mix(rolling(prefix_sums(data), RUN))
+def least_runs(hashes: np.ndarray) -> np.ndarray:
+    """For each LENGTH bytes, the place of the run in them whose hash is least."""
     width = LENGTH - RUN + 1
     if len(hashes) < width:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return np.empty(0, np.int64)
     ranked = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)
     padded = np.pad(ranked, (0, -len(ranked) % width), constant_values=2**64 - 1).reshape(-1, width)
     ahead = np.minimum.accumulate(padded, axis=1).reshape(-1)
     behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].reshape(-1)
     n = len(hashes) - width + 1
-    least = np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
-    at = np.unique(least & np.uint64(2**32 - 1)).astype(np.int64)
-    return at, hashes[at]
+    return (np.minimum(behind[:n], ahead[width - 1:width - 1 + n]) & np.uint64(2**32 - 1)).astype(np.int64)
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(data: np.ndarray, sums: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, first and last start, run and group of the strings with one least run.
+
+    ``frequent`` has the hashes of frequent runs.
+    """
+    hashes = mix(rolling(sums, RUN))
+    at = least_runs(hashes)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    starts = np.flatnonzero(text[:len(at)] == text[LENGTH - 1:LENGTH - 1 + len(at)])
+    at, text = at[starts], text[starts]
+    part = np.full(len(at), -1)
+    if len(frequent):
+        often = np.isin(hashes[at], frequent)
+        part[often] = (at[often] - starts[often]) // FINE
+    new = np.ones(len(at), bool)
+    new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1]) | (part[1:] != part[:-1])
+    firsts = np.flatnonzero(new)
+    lasts = np.append(firsts[1:], len(at))[:len(firsts)] - 1
+    at, part = at[firsts], part[firsts]
+    run, group = hashes[at], hashes[at]
+    fine = part >= 0
+    # All strings of a fine piece have these bytes in common.
+    begin = at[fine] - part[fine] * FINE
+    group[fine] = mix(span_hashes(sums, begin, begin + LENGTH - FINE + 1) + part[fine].astype(np.uint64))
+    return text[firsts], starts[firsts], starts[lasts], run, group
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least runs of all texts; ``place`` tells places apart but not those in equal texts."""
     for piece in slices(batches, "text"):
         data, offsets = buffer(piece.column("text"))
-        at, hashes = anchors(data)
-        owner = piece.column("text_key").to_numpy(zero_copy_only=False)[np.searchsorted(offsets, at, "right") - 1]
-        yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(owner, pa.int64()), pa.array(at)],
-                              ["run", "text_key", "at"])
+        text, first, _, run, _ = _pieces(data, prefix_sums(data), offsets, np.empty(0, np.uint64))
+        keys = piece.column("text_key").to_numpy(zero_copy_only=False).view(np.uint64)
+        place = mix(keys[text] + mix((first - offsets[text]).astype(np.uint64)))
+        yield pa.record_batch([pa.array(run.view(np.int64)), pa.array(place.view(np.int64))], ["run", "place"])
 
 
-def _stretches(members: np.ndarray):
-    """Arrow function giving the stretches of texts round runs that may occur again."""
+def _piece_rows(members: np.ndarray, frequent: np.ndarray):
+    """Arrow function giving the pieces of texts round runs that may occur again."""
     def give(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
             data, offsets = buffer(piece.column("text"))
-            at, hashes = anchors(data)
-            at = at[bloom.might_hold(members, hashes)]
-            text = np.searchsorted(offsets, at, "right") - 1
-            low = np.maximum(at + RUN - LENGTH, offsets[text])
-            high = np.minimum(at + LENGTH, offsets[text + 1])
-            new = np.ones(len(at), bool)
-            new[1:] = (text[1:] != text[:-1]) | (low[1:] > high[:-1])
-            firsts = np.flatnonzero(new)
-            lasts = np.append(firsts[1:], len(at))[:len(firsts)] - 1
-            rows = [(text[b], low[b], high[e]) for b, e in zip(firsts, lasts, strict=True) if high[e] - low[b] >= LENGTH]
-            keys = piece.column("text_key").to_pylist()
-            yield pa.record_batch([pa.array([keys[t] for t, _, _ in rows], pa.int64()),
-                                   pa.array([int(b - offsets[t]) for t, b, _ in rows], pa.int64()),
-                                   pa.array([data[b:e].tobytes() for _, b, e in rows], pa.binary())],
-                                  ["text_key", "begin", "bytes"])
+            sums = prefix_sums(data)
+            text, first, last, run, group = _pieces(data, sums, offsets, frequent)
+            keep = bloom.might_hold(members, run)
+            text, first, last, group = text[keep], first[keep], last[keep], group[keep]
+            keys = piece.column("text_key").to_numpy(zero_copy_only=False)
+            digest = span_hashes(sums, first, last + LENGTH)
+            sent = np.zeros(len(digest), bool)
+            sent[np.unique(digest, return_index=True)[1]] = True
+            raw = [data[b:e + LENGTH].tobytes() if send else None
+                   for b, e, send in zip(first.tolist(), last.tolist(), sent.tolist(), strict=True)]
+            yield pa.record_batch([pa.array(group.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(keys[text], pa.int64()),
+                                   pa.array(first - offsets[text]), pa.array(raw, pa.binary())],
+                                  ["group", "digest", "text_key", "begin", "bytes"])
     return give
 
 
-def _first_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every sampled place of the stretches, named by its FIRST bytes read as a number."""
-    for piece in slices(batches, "bytes", 1 << 17):
-        for key, begin, raw in zip(*[piece.column(c).to_pylist() for c in ("text_key", "begin", "bytes")], strict=True):
-            data = np.frombuffer(raw, np.uint8).astype(np.int64)
-            n = len(data) - FIRST + 1
-            names = sum(data[k:k + n] << 8 * (FIRST - 1 - k) for k in range(FIRST))
-            at = np.flatnonzero(np.arange(n) % 3)
-            yield pa.record_batch([pa.array(np.full(len(at), key)), pa.array(np.full(len(at), begin)),
-                                   pa.array(at), pa.array(names[at])], ["text_key", "begin", "at", "name"])
-
-
-def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every place of the stretches with the bytes that names leave out of its first LENGTH bytes."""
-    for piece in slices(batches, "bytes", 1 << 17):
-        for key, begin, raw in zip(*[piece.column(c).to_pylist() for c in ("text_key", "begin", "bytes")], strict=True):
-            n = len(raw) - COVERED + 1
-            data = np.frombuffer(raw + bytes(LENGTH), np.uint8).astype(np.int32)
-            pair = [data[a:a + n] << 8 | data[b:b + n] for a, b in
-                    ((0, LENGTH - 1), (0, 1), (LENGTH - 2, LENGTH - 1))]
-            yield pa.record_batch([pa.array(np.full(n, key)), pa.array(np.full(n, begin)), pa.array(np.arange(n)),
-                                   pa.array(np.arange(n) + LENGTH <= len(raw)), *map(pa.array, pair)],
-                                  ["text_key", "begin", "at", "whole", "one", "two", "none"])
-
-
-def _tripled(names: DataFrame, steps: int) -> DataFrame:
-    """New names for three names in a row, ``steps`` sampled places of a class apart."""
-    row = Window.partitionBy("text_key", "begin", F.col("at") % 3).orderBy("at")
-    triples = stored(names.select("text_key", "begin", "at", F.col("name").alias("x"), F.lead("name", steps).over(row).alias("y"),
-                                  F.lead("name", 2 * steps).over(row).alias("z")).where("z IS NOT NULL"), "suffixes")
-    ranks = stored(triples.select("x", "y", "z").distinct().orderBy("x", "y", "z")
-                   .withColumn("name", F.monotonically_increasing_id()), "suffixes")
-    return triples.join(ranks, ["x", "y", "z"]).select("text_key", "begin", "at", "name")
-
-
-def repeated_starts(stretches: DataFrame) -> DataFrame:
-    """(text_key, start) of every LENGTH-byte string in the stretches that starts elsewhere too."""
-    names = stretches.mapInArrow(_first_names, "text_key long, begin long, at long, name long")
+def _ranks(*columns: np.ndarray) -> np.ndarray:
+    """The rank of each row of ``columns`` among the distinct rows."""
+    packed = columns[0].astype(np.uint64)
+    for column in columns[1:]:
+        bits = int(column.max(initial=0)).bit_length()
+        if int(packed.max(initial=0)).bit_length() + bits > 64:
+            packed = np.unique(packed, return_inverse=True)[1].astype(np.uint64)
+        packed = packed << np.uint64(bits) | column.astype(np.uint64)
+    return np.unique(packed, return_inverse=True)[1]
+
+
+def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of the LENGTH-byte strings at ``starts`` in ``data`` are equal to another of them."""
+    n = len(data)
+    data = np.concatenate([data, np.zeros(LENGTH, np.uint8)]).astype(np.int64)
+    sample = np.flatnonzero(np.arange(n) % 3)
+    names = np.zeros(n + LENGTH, np.int64)
+    names[sample] = _ranks(sum(data[sample + k] << 8 * (FIRST - 1 - k) for k in range(FIRST)))
     for k in range(ROUNDS):
-        names = _tripled(names, FIRST * 3 ** k // 3)
-    places = stretches.mapInArrow(
-        _ends, "text_key long, begin long, at long, whole boolean, one int, two int, none int")
-    row = Window.partitionBy("text_key", "begin").orderBy("at")
-    # A second name, further on, covers what the first one leaves of LENGTH.
+        step = FIRST * 3 ** k
+        names[sample] = _ranks(names[sample], names[sample + step], names[sample + 2 * step])
+    # A second name, further on, covers what the first one leaves of LENGTH but for two bytes.
     further = (LENGTH - COVERED) // 3 * 3
+    repeated = np.zeros(len(starts), bool)
+    for skip, one, two in ((0, LENGTH - 2, LENGTH - 1), (1, 0, LENGTH - 1), (2, 0, 1)):
+        met = np.flatnonzero((starts + skip) % 3)
+        at = starts[met]
+        ranks = _ranks(names[at + skip], names[at + skip + further], data[at + one] << 8 | data[at + two])
+        repeated[met] |= np.bincount(ranks)[ranks] > 1
+    return repeated
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by group, cut anew so that no group is in two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        groups = batch.column("group").to_numpy()
+        before = held[-1].column("group")[-1].as_py() if held else groups[0]
+        changes = np.flatnonzero(groups != np.append(before, groups[:-1]))
+        if len(changes):
+            yield pa.concat_batches([*held, batch.slice(0, changes[-1])])
+            held = []
+            batch = batch.slice(changes[-1])
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text_key, start, end) of the stretches of pieces that repeated strings cover."""
+    for batch in _whole_groups(batches):
+        data, offsets = buffer(batch.column("bytes"))
+        groups, digests, keys, begins = (batch.column(c).to_numpy() for c in ("group", "digest", "text_key", "begin"))
+        order = np.lexsort((begins, keys, digests, groups))
+        g, d, k, b = groups[order], digests[order], keys[order], begins[order]
+        again = np.zeros(len(order), bool)
+        again[1:] = (g[1:] == g[:-1]) & (d[1:] == d[:-1]) & (k[1:] == k[:-1]) & (b[1:] == b[:-1])
+        order, g, d = order[~again], g[~again], d[~again]
+        # The first two of equal pieces are sorted; the others share the result of the first.
+        new = np.ones(len(order), bool)
+        new[1:] = (g[1:] != g[:-1]) | (d[1:] != d[:-1])
+        like = np.flatnonzero(new)[np.cumsum(new) - 1]
+        # Equal strings never begin in one piece, so a piece without company holds none.
+        alone = np.append(True, g[1:] != g[:-1]) & np.append(g[1:] != g[:-1], True)
+        chosen = np.flatnonzero((np.arange(len(order)) - like < 2) & ~alone)
+        sent = np.flatnonzero(np.diff(offsets))
+        known, at = np.unique(digests[sent], return_index=True)
+        source = sent[at][np.searchsorted(known, d[chosen])]
+        sizes = np.diff(offsets)[source]
+        found: dict[int, list[tuple[int, int]]] = {}
+        ends = np.cumsum(sizes)
+        edges = np.append(np.flatnonzero(np.append(True, np.diff(g[chosen]) != 0)), len(chosen))
+        low = 0
+        while low < len(chosen):
+            done = ends[low - 1] if low else 0
+            fits = np.searchsorted(ends, done + SORTED_BYTES, "right")
+            high = edges[max(np.searchsorted(edges, fits, "right") - 1, np.searchsorted(edges, low, "right"))]
+            _sort_pieces(data, offsets[source[low:high]], sizes[low:high], chosen[low:high], found)
+            low = high
+        rows = [(i, b, e) for i, first in enumerate(like.tolist()) for b, e in found.get(first, ())]
+        row, b, e = np.array(rows, np.int64).reshape(-1, 3).T
+        row = order[row]
+        yield pa.record_batch([pa.array(keys[row]), pa.array(begins[row] + b), pa.array(begins[row] + e)],
+                              ["text_key", "start", "end"])
+
 
-    def merged(skip: int, rest: str) -> Column:
-        return F.struct(F.lit(skip).alias("skip"), F.lead("name", skip).over(row).alias("x"),
-                        F.lead("name", skip + further).over(row).alias("y"), F.col(rest).cast("int").alias("rest"))
-    kind = F.col("at") % 3
-    keys = F.when(kind == 0, F.array("after_one", "after_two")).when(kind == 1, F.array("at_once", "after_one")) \
-        .otherwise(F.array("at_once", "after_two"))
-    suffixes = stored(places.join(names, ["text_key", "begin", "at"], "left").select(
-        "text_key", "begin", "at", "whole", merged(0, "none").alias("at_once"), merged(1, "one").alias("after_one"),
-        merged(2, "two").alias("after_two")).where("whole")
-        .select("text_key", (F.col("begin") + F.col("at")).alias("start"), F.inline(keys)), "suffixes")
-    order = ["skip", "x", "y", "rest"]
-    equal = suffixes.groupBy(*order).agg(F.count("*").alias("n")).where("n > 1")
-    return suffixes.join(equal, order, "left_semi").select("text_key", "start").distinct()
+def _sort_pieces(data: np.ndarray, begins: np.ndarray, sizes: np.ndarray, names: np.ndarray,
+                 found: dict[int, list[tuple[int, int]]]) -> None:
+    """Add to ``found``, under the name of each piece, the stretches of it that repeated strings cover."""
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    within = np.arange(len(owner)) - (ends - sizes)[owner]
+    starts = np.flatnonzero(within <= (sizes - LENGTH)[owner])
+    hit = starts[repeated_starts(data[begins[owner] + within], starts)]
+    new = np.ones(len(hit), bool)
+    new[1:] = (hit[1:] != hit[:-1] + 1) | (owner[hit[1:]] != owner[hit[:-1]])
+    firsts = np.flatnonzero(new)
+    lasts = np.append(firsts[1:], len(hit))[:len(firsts)] - 1
+    for piece, b, e in zip(names[owner[hit[firsts]]].tolist(), within[hit[firsts]].tolist(),
+                           (within[hit[lasts]] + LENGTH).tolist(), strict=True):
+        found.setdefault(piece, []).append((b, e))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -148,15 +225,19 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     ``docs`` has text and text_key; spans are sorted and don't touch.
     """
-    runs = docs.mapInArrow(_anchor_rows, "run long, text_key long, at long")
-    again = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    stretches = stored(docs.mapInArrow(_stretches(bloom.build(again)), "text_key long, begin long, bytes binary")
-                       .dropDuplicates(["text_key", "begin"]), "suffixes")
+    runs = docs.mapInArrow(_run_rows, "run long, place long")
+    again = stored(runs.groupBy("run").agg(F.count("*").alias("n"), F.min("place").alias("a"), F.max("place").alias("b"))
+                   .where("a <> b").select("run", "n"), "suffixes")
+    frequent = again.where(F.col("n") > FREQUENT).select("run").toArrow().column(0).to_numpy().view(np.uint64)
+    blocks = min(MOST_BLOCKS, max(bloom.BLOCKS, 1 << (again.count() // 4).bit_length()))
+    members = bloom.build(again.select("run"), blocks)
+    pieces = docs.mapInArrow(_piece_rows(members, frequent), "group long, digest long, text_key long, begin long, bytes binary")
+    found = pieces.repartition("group").sortWithinPartitions("group") \
+        .mapInArrow(_repeated_rows, "text_key long, start long, end long")
     in_text = Window.partitionBy("text_key").orderBy("start")
-    new = F.coalesce(F.col("start") > F.lag("start").over(in_text) + LENGTH, F.lit(True))
-    spans = repeated_starts(stretches).withColumn("new", new.cast("int")) \
-        .withColumn("span", F.sum("new").over(in_text)).groupBy("text_key", "span") \
-        .agg(F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end"))
+    new = F.coalesce(F.col("start") > F.lag("end").over(in_text), F.lit(True))
+    spans = found.withColumn("new", new.cast("int")).withColumn("span", F.sum("new").over(in_text)) \
+        .groupBy("text_key", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 

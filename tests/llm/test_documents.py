@@ -210,6 +210,12 @@ def test_repeated_bytes_go(docs):
     assert got == sorted((str(r.doc_id), left(r.text)) for r in rows)
 
 
+def test_bands_with_the_same_sets_are_compared_once(spark):
+    rows = [(1, 10), (1, 11), (2, 10), (2, 11), (3, 10), (3, 12), (4, 10), (4, 11), (4, 12)]
+    kept = minhash._distinct_bands(spark.createDataFrame(rows, "band long, set_id long")).collect()
+    assert sorted(map(tuple, kept)) == [row for row in rows if row[0] != 2]
+
+
 def test_strings_round_frequent_runs_are_found(docs, monkeypatch):
     kept = [sorted((str(r.doc_id), r.kept) for r in suffixes.remove_repeats(docs).collect())]
     monkeypatch.setattr(suffixes, "FREQUENT", 1)

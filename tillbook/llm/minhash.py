@@ -155,14 +155,24 @@ def _similar(similarity: int):
     return compare
 
 
+def _distinct_bands(members: DataFrame) -> DataFrame:
+    """``members`` without the bands that hold the same sets as another band."""
+    one = members.groupBy("band").agg(F.count("*").alias("size"), F.min("set_id").alias("least"),
+                                      F.bit_xor(F.xxhash64("set_id")).alias("digest")) \
+        .groupBy("size", "least", "digest").agg(F.min("band").alias("band"))
+    return members.join(one.select("band"), "band", "left_semi")
+
+
 def _block_pairs(members: DataFrame) -> DataFrame:
     """All pairs of blocks (x, y) of each band's members; a block holds about BLOCK of them."""
     sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     blocks = stored(members.join(sizes, "band").groupBy(
-        "band", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")).agg(
+        "band", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")).agg(
         F.collect_list(F.struct("set_id", "n", "component", "signature")).alias("x")), "minhash")
-    other = blocks.select("band", F.col("block").alias("other"), F.col("x").alias("y"))
-    return blocks.join(other, "band").where("block <= other").select("x", "y")
+    several = blocks.where("blocks > 1")
+    other = several.select("band", F.col("block").alias("other"), F.col("x").alias("y"))
+    return several.join(other, "band").where("block <= other").select("x", "y") \
+        .union(blocks.where("blocks = 1").select("x", F.col("x").alias("y")))
 
 
 def set_components(docs: DataFrame, signed: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -190,7 +200,7 @@ def set_components(docs: DataFrame, signed: DataFrame, similarity: int = SIMILAR
         linked, open_sets = found.count(), members.select("set_id").distinct().count()
         links = links.union(found)
     links = stored(links, "minhash")
-    rest = _undecided(members, components(links), turn).join(sets.select("set_id", "signature"), "set_id")
+    rest = _distinct_bands(stored(_undecided(members, components(links), turn), "minhash")).join(sets.select("set_id", "signature"), "set_id")
     pairs = _block_pairs(rest).mapInArrow(_similar(similarity), "a long, b long").distinct()
     return components(links.union(_confirmed(pairs, full, similarity)))
 

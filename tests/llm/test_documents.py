@@ -63,6 +63,18 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == [0, 1, 2, 3, 4, 6, 9, 10, 11, 12, 13]
 
 
+def test_whole_texts_are_shuffled_once_to_keep_one(spark, docs, capsys):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        minhash.keep_one(docs).explain("formatted")
+    finally:
+        spark.conf.set(limit, before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("text#" in columns or "first#" in columns for columns in shuffled) == 1
+
+
 def test_repeated_passages(docs):
     found = {r.text_key: r for r in passages.repeated_spans(
         minhash_keyed(docs)).where("later").collect()}

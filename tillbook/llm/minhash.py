@@ -200,7 +200,10 @@ def set_components(docs: DataFrame, signed: DataFrame, similarity: int = SIMILAR
         linked, open_sets = found.count(), members.select("set_id").distinct().count()
         links = links.union(found)
     links = stored(links, "minhash")
-    rest = _distinct_bands(stored(_undecided(members, components(links), turn), "minhash")).join(sets.select("set_id", "signature"), "set_id")
+    rest = stored(_distinct_bands(stored(_undecided(members, components(links), turn), "minhash")), "minhash")
+    # only open sets have their long signatures shuffled
+    signature = signed.select("set_id", "signature").join(rest.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
+    rest = rest.join(signature, "set_id")
     pairs = _block_pairs(rest).mapInArrow(_similar(similarity), "a long, b long").distinct()
     return components(links.union(_confirmed(pairs, full, similarity)))
 
@@ -248,9 +251,9 @@ def keep_one(docs: DataFrame) -> DataFrame:
     rows = near_duplicates(docs)
     best = rows.where("group IS NOT NULL").groupBy("group").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("best"))
-    wanted = best.select(F.col("best.doc_id").alias("_id"), F.col("best.text_key").alias("_key"))
-    keyed = docs.withColumns({"_key_of_text": F.xxhash64("text")})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key_of_text") == F.col("_key"))
+    # one key for id and text, so that the texts are shuffled once for both steps
+    wanted = best.select(F.xxhash64("best.doc_id", "best.text_key").alias("_row"))
+    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
     blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    one = keyed.where(~blank).join(wanted, same, "left_semi").dropDuplicates(["doc_id", "_key_of_text"])
-    return one.union(keyed.where(blank)).drop("_key_of_text")
+    one = keyed.where(~blank).join(wanted, "_row", "left_semi").dropDuplicates(["_row"])
+    return one.select(*docs.columns).union(keyed.where(blank).select(*docs.columns))

@@ -228,6 +228,19 @@ def test_bands_with_the_same_sets_are_compared_once(spark):
     assert sorted(map(tuple, kept)) == [row for row in rows if row[0] != 2]
 
 
+def test_sets_that_are_all_alike_get_fewer_links_than_sets(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 16)
+    alike = [(k, [*range(90), 1000 + k]) for k in range(60)]
+    apart = [(k, [*range(60), *range(1000 * k, 1000 * k + 31)]) for k in range(60, 70)]
+    sets = spark.createDataFrame(alike + apart, "set_id long, shingles array<long>")
+    members = sets.select(F.lit(1).alias("band"), "set_id", F.size("shingles").alias("n"), F.col("set_id").alias("component"))
+    blocks = minhash._block_pairs(members, sets)
+    links = blocks.mapInArrow(minhash._linked(75), "a long, b long")
+    assert links.count() < 70 * 70 / 16
+    found = {r.node: r.component for r in minhash.components(links).collect()}
+    assert found == dict.fromkeys(range(60), 0)
+
+
 def test_strings_round_frequent_runs_are_found(docs, monkeypatch):
     kept = [sorted((str(r.doc_id), r.kept) for r in suffixes.remove_repeats(docs).collect())]
     monkeypatch.setattr(suffixes, "FREQUENT", 1)

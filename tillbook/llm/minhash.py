@@ -9,9 +9,8 @@ sets reach the wanted Jaccard similarity.
 Equal sets are one node from the start, and a bucket of similar sets is never
 expanded into pairs.  Every set is first compared with one member of its
 buckets, which joins the bulk of a group; buckets that still hold several
-components then get other hubs, as long as these link many.  What is left is cut into blocks, and a task compares the signatures of
-two blocks; only pairs of different components whose signatures come near the
-similarity go on to the exact comparison.
+components then get other hubs, as long as these link many.  What is left is cut into blocks, and a task compares the full sets of
+two blocks, giving only as many links as it takes to join their components.
 
 Rows with null or blank text link with nothing.  Repeated rows are copies of
 each other; a null id never becomes a component's id unless all are null.
@@ -23,23 +22,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bloom
 from tillbook.llm.links import components
 from tillbook.llm.tables import read, stored
-from tillbook.llm.words import buffer, mix, shingles, slices, words
+from tillbook.llm.words import mix, shingles, slices, words
 
 BANDS = 32
 ROWS = 4
 SIMILARITY = 75
-# Signature coordinates kept for estimates, a byte each.  Their estimate is off by
-# less than SLACK (4.5 standard deviations) but for a few pairs in a million.
-COORDINATES = 1024
-SLACK = 0.061
+# Sets that are compared at once, and about how many shingles they may hold.
 BLOCK = 256
+BLOCK_SHINGLES = 1 << 18
 # Hubs take further turns while each links at least one in so many of the open sets.
 WORTH_A_TURN = 10
 
@@ -87,21 +83,18 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, bounds, ids = distinct_sets(piece.column("text"))
         sizes = np.diff(bounds)
         full = sizes > 0
-        bands, signature = np.zeros((0, BANDS), np.uint64), np.zeros((0, COORDINATES), np.uint32)
+        bands = np.zeros((0, BANDS), np.uint64)
         if full.any():
-            signature = signatures(values, bounds[:-1][full], COORDINATES)
+            signature = signatures(values, bounds[:-1][full], BANDS * ROWS)
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (full.sum(), BANDS))
             for k in range(ROWS):
-                bands = mix(bands * np.uint64(0x100000001B3) + signature[:, k:BANDS * ROWS:ROWS])
-        kept = pa.Array.from_buffers(pa.binary(), len(full), [None, pa.py_buffer(
-            np.concatenate([[0], np.cumsum(np.where(full, COORDINATES, 0))]).astype(np.int32)),
-            pa.py_buffer(signature.astype(np.uint8))])
+                bands = mix(bands * np.uint64(0x100000001B3) + signature[:, k::ROWS])
         lists = pa.ListArray.from_arrays(
             np.concatenate([[0], np.cumsum(np.where(full, BANDS, 0))]).astype(np.int32),
             pa.array(bands.reshape(-1).view(np.int64)))
         yield pa.record_batch([piece.column("doc_id"), piece.column("text_key"), pa.array(sizes),
-                               pa.array(ids.view(np.int64), mask=~full), lists, kept],
-                              ["doc_id", "text_key", "n_shingles", "set_id", "bands", "signature"])
+                               pa.array(ids.view(np.int64), mask=~full), lists],
+                              ["doc_id", "text_key", "n_shingles", "set_id", "bands"])
 
 
 def _sets_of(members: np.ndarray):
@@ -127,30 +120,40 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _similar(similarity: int):
-    """Arrow function comparing two blocks of signatures, giving the pairs worth an exact look."""
+def _linked(similarity: int):
+    """Arrow function comparing two blocks of whole sets, giving links that join their components.
+
+    A pair is passed over once earlier links of the two blocks have joined it, so there are
+    fewer links than sets, however many of these are alike.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least = (similarity / 100 - SLACK) * COORDINATES
         for batch in batches:
             found = [np.empty((0, 2), np.int64)]
-            sides = []
-            for name in ("x", "y"):
-                rows = batch.column(name)
-                flat = rows.flatten()
-                sides.append((np.concatenate([[0], np.cumsum(pc.list_value_length(rows).to_numpy())]),
-                              flat.field("set_id").to_numpy(), flat.field("n").to_numpy(),
-                              flat.field("component").to_numpy(),
-                              buffer(flat.field("signature"))[0].reshape(-1, COORDINATES)))
-            (xs, x_id, x_n, x_in, x_sign), (ys, y_id, y_n, y_in, y_sign) = sides
             for row in range(batch.num_rows):
-                y = slice(ys[row], ys[row + 1])
-                for i in range(xs[row], xs[row + 1]):
-                    fits = (y_in[y] != x_in[i]) & (100 * np.minimum(y_n[y], x_n[i])
-                                                   >= similarity * np.maximum(y_n[y], x_n[i]))
-                    at = np.flatnonzero(fits) + ys[row]
-                    at = at[np.count_nonzero(y_sign[at] == x_sign[i], axis=1) >= least]
-                    found.append(np.column_stack([np.maximum(y_id[at], x_id[i]), np.minimum(y_id[at], x_id[i])]))
-            pairs = np.unique(np.concatenate(found), axis=0)
+                x, y = (batch.column(name).slice(row, 1).flatten() for name in ("x", "y"))
+                x_id, y_id = x.field("set_id").to_numpy(), y.field("set_id").to_numpy()
+                x_n, y_n = x.field("n").to_numpy(), y.field("n").to_numpy()
+                component = np.concatenate([x.field("component").to_numpy(), y.field("component").to_numpy()])
+                x_in, y_in = component[:len(x_id)], component[len(x_id):]
+                shingle = np.unique(np.concatenate([side.field("shingles").flatten().to_numpy() for side in (x, y)]),
+                                    return_inverse=True)[1]
+                x_at, y_at = (np.concatenate([[0], np.cumsum(n)]) for n in (x_n, y_n))
+                x_has, y_has = shingle[:x_at[-1]], shingle[x_at[-1]:]
+                own = np.zeros(len(shingle), bool)
+                for i in range(len(x_id)):
+                    fits = (y_in != x_in[i]) & (100 * np.minimum(y_n, x_n[i]) >= similarity * np.maximum(y_n, x_n[i]))
+                    if not fits.any():
+                        continue
+                    mine = x_has[x_at[i]:x_at[i + 1]]
+                    own[mine] = True
+                    common = np.add.reduceat(own[y_has], y_at[:-1], dtype=np.int64)
+                    own[mine] = False
+                    at = np.flatnonzero(fits & (100 * common >= similarity * (y_n + x_n[i] - common)))
+                    if len(at):
+                        joined, first = np.unique(y_in[at], return_index=True)
+                        found.append(np.column_stack([np.full(len(first), x_id[i]), y_id[at[first]]]))
+                        component[np.isin(component, joined)] = x_in[i]
+            pairs = np.concatenate(found)
             yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
     return compare
 
@@ -163,16 +166,20 @@ def _distinct_bands(members: DataFrame) -> DataFrame:
     return members.join(one.select("band"), "band", "left_semi")
 
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of blocks (x, y) of each band's members; a block holds about BLOCK of them."""
-    sizes = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    blocks = stored(members.join(sizes, "band").groupBy(
-        "band", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")).agg(
-        F.collect_list(F.struct("set_id", "n", "component", "signature")).alias("x")), "minhash")
-    several = blocks.where("blocks > 1")
+def _block_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs of blocks (x, y) of each band's members, with their shingles from ``sets``.
+
+    A block holds about BLOCK sets, or fewer if these are large.
+    """
+    sizes = members.groupBy("band").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
+    dealt = members.join(sizes, "band").join(sets, "set_id")
+    block = F.collect_list(F.struct("set_id", "n", "component", "shingles")).alias("x")
+    several = stored(dealt.where("blocks > 1").groupBy(
+        "band", F.pmod(F.xxhash64("set_id"), "blocks").alias("block")).agg(block), "minhash")
     other = several.select("band", F.col("block").alias("other"), F.col("x").alias("y"))
     return several.join(other, "band").where("block <= other").select("x", "y") \
-        .union(blocks.where("blocks = 1").select("x", F.col("x").alias("y")))
+        .union(dealt.where("blocks = 1").groupBy("band").agg(block).select("x", F.col("x").alias("y")))
 
 
 def set_components(docs: DataFrame, signed: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -201,11 +208,8 @@ def set_components(docs: DataFrame, signed: DataFrame, similarity: int = SIMILAR
         links = links.union(found)
     links = stored(links, "minhash")
     rest = stored(_distinct_bands(stored(_undecided(members, components(links), turn), "minhash")), "minhash")
-    # only open sets have their long signatures shuffled
-    signature = signed.select("set_id", "signature").join(rest.select("set_id").distinct(), "set_id", "left_semi").dropDuplicates(["set_id"])
-    rest = rest.join(signature, "set_id")
-    pairs = _block_pairs(rest).mapInArrow(_similar(similarity), "a long, b long").distinct()
-    return components(links.union(_confirmed(pairs, full, similarity)))
+    found = _block_pairs(rest, full).mapInArrow(_linked(similarity), "a long, b long")
+    return components(links.union(found))
 
 
 def _undecided(members: DataFrame, found: DataFrame, turn: int) -> DataFrame:
@@ -228,10 +232,9 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = stored(docs.mapInArrow(
-        _sign, "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>, "
-               "signature binary"), "minhash")
+        _sign, "doc_id long, text_key long, n_shingles long, set_id long, bands array<long>"), "minhash")
     found = set_components(docs, signed, similarity)
-    rows = signed.drop("bands", "signature").join(found.withColumnRenamed("node", "set_id"), "set_id", "left") \
+    rows = signed.drop("bands").join(found.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("group", F.coalesce("component", "set_id"))
     least = rows.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
     return rows.join(least, "group", "left").select(

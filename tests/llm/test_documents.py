@@ -12,6 +12,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,6 +242,14 @@ def test_sets_that_are_all_alike_get_fewer_links_than_sets(spark, monkeypatch):
     assert found == dict.fromkeys(range(60), 0)
 
 
+def test_arrow_batches_are_bounded_by_bytes(spark):
+    """Long texts must not come in batches that hold thousands of them."""
+    texts = tables.stored(spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text")), "texts")
+    sizes = texts.coalesce(1).mapInArrow(
+        lambda batches: (pa.record_batch([pa.array([batch.nbytes])], ["size"]) for batch in batches), "size long")
+    assert sizes.agg(F.max("size")).first()[0] < 2 * tables.BATCH_BYTES
+
+
 def test_strings_round_frequent_runs_are_found(docs, monkeypatch):
     kept = [sorted((str(r.doc_id), r.kept) for r in suffixes.remove_repeats(docs).collect())]
     monkeypatch.setattr(suffixes, "FREQUENT", 1)
